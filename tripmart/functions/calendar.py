@@ -22,21 +22,27 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", col_(start), col_(end))
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` as DOUBLE (negative when end is earlier).
+
+    Subtracting two TIMESTAMP_NTZ values gives a day-time interval computed on wall-clock
+    values, so, unlike casting to a zoned timestamp, no daylight-saving shift can creep in."""
+    interval = col_(end) - col_(start)
+    return interval.cast("interval second").cast("decimal(24,6)").cast("double")
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    return micros_between(start, end) / F.lit(60_000_000.0)
+    return seconds_between(start, end) / F.lit(60.0)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    return micros_between(start, end) / F.lit(3_600_000_000.0)
+    return seconds_between(start, end) / F.lit(3600.0)
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    return micros_between(start, end) / F.lit(1_000_000.0)
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour holding ``ts``, as TIMESTAMP_NTZ."""
+    t = col_(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def iso_weekday(ts: Column | str) -> Column:
