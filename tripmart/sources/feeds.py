@@ -26,6 +26,33 @@ DROPOFF_ZONE = "DOLocationID"
 
 SOURCE_FILE = "source_file"
 
+# Declared schemas of the landed feeds (Spark DDL), used where files are read as a stream.
+FEED_SCHEMAS: dict[str, str] = {
+    "yellow": (
+        "VendorID BIGINT, tpep_pickup_datetime TIMESTAMP_NTZ, tpep_dropoff_datetime TIMESTAMP_NTZ, "
+        "passenger_count DOUBLE, trip_distance DOUBLE, RatecodeID DOUBLE, store_and_fwd_flag STRING, "
+        "PULocationID BIGINT, DOLocationID BIGINT, payment_type BIGINT, fare_amount DOUBLE, tip_amount DOUBLE, "
+        "tolls_amount DOUBLE, total_amount DOUBLE, congestion_surcharge DOUBLE, Airport_fee DOUBLE, "
+        "source_file STRING"
+    ),
+    "green": (
+        "VendorID INT, lpep_pickup_datetime TIMESTAMP_NTZ, lpep_dropoff_datetime TIMESTAMP_NTZ, "
+        "store_and_fwd_flag STRING, RatecodeID DOUBLE, PULocationID BIGINT, DOLocationID BIGINT, "
+        "passenger_count DOUBLE, trip_distance DOUBLE, fare_amount DOUBLE, tip_amount DOUBLE, ehail_fee DOUBLE, "
+        "total_amount DOUBLE, payment_type DOUBLE, trip_type DOUBLE, congestion_surcharge DOUBLE, source_file STRING"
+    ),
+    "fhv": (
+        "dispatching_base_num STRING, pickup_datetime TIMESTAMP_NTZ, dropOff_datetime TIMESTAMP_NTZ, "
+        "PUlocationID DOUBLE, DOlocationID DOUBLE, SR_Flag DOUBLE, Affiliated_base_number STRING, source_file STRING"
+    ),
+    "fhvhv": (
+        "hvfhs_license_num STRING, dispatching_base_num STRING, request_datetime TIMESTAMP_NTZ, "
+        "on_scene_datetime TIMESTAMP_NTZ, pickup_datetime TIMESTAMP_NTZ, dropoff_datetime TIMESTAMP_NTZ, "
+        "PULocationID BIGINT, DOLocationID BIGINT, trip_miles DOUBLE, trip_time BIGINT, base_passenger_fare DOUBLE, "
+        "tips DOUBLE, driver_pay DOUBLE, shared_request_flag STRING, wav_request_flag STRING, source_file STRING"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Period:
