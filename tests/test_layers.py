@@ -11,9 +11,9 @@ from tripmart.plans import layers_sql as Q
 from conftest import check_against_sql, duck_for, sf_dir
 
 
-@pytest.fixture(scope="module")
-def sf():
-    return sf_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request):
+    return sf_dir(request.param)
 
 
 @pytest.fixture(scope="module")
