@@ -30,10 +30,12 @@ CLEAN_STORE_SCHEMA = (
 
 
 def file_stream(spark: SparkSession, landing: str, fleet: str, files_per_batch: int = 1) -> DataFrame:
-    """A feed's landed files as a stream, with the feed's declared schema."""
+    """A feed's landed files as a stream, with the feed's declared schema. A landed file may
+    be a single Parquet file or a folder of part files."""
     return (
         spark.readStream.schema(FEED_SCHEMAS[fleet])
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
         .parquet(f"{landing.rstrip('/')}/{fleet}")
     )
 
@@ -113,7 +115,8 @@ class CleanStream:
         return f"{self.out}/revenue"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        """One micro-batch: quarantine rejected rows, keep trips new to the stream, and
+        write this batch's audit and revenue deltas, each to its own batch folder."""
         batch = batch.persist()
         try:
             rejected = batch.where(F.col("reject_reason").isNotNull())
@@ -150,7 +153,6 @@ class CleanStream:
             fresh.unpersist()
         finally:
             batch.unpersist()
-        del spark
 
     def run(self, spark: SparkSession, landing: str, checkpoint: str, fleets: tuple[str, ...] = FLEETS) -> None:
         q = (
