@@ -63,3 +63,8 @@ def test_quality_audit(spark, sf, con):
 
 def test_quarantine(spark, sf, con):
     check_against_sql(layers.rejected_trips_quarantine(spark, sf), con, Q.REJECTED_TRIPS_QUARANTINE_SQL)
+
+
+def test_published_views(spark, sf, con):
+    check_against_sql(layers.published_views(spark, sf), con, Q.PUBLISHED_VIEWS_SQL)
+    assert not spark.table("clean_trips").is_cached

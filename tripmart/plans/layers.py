@@ -253,3 +253,56 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df)
     return out
+
+
+# ---------------------------------------------------------------- published views
+
+LAYER_VIEWS = ("clean_trips", "trip_facts", "monthly_revenue", "hourly_passengers", "quality_audit")
+
+
+class PublishedLayers:
+    """Publish every layer as a session view, keeping the clean table materialised (it feeds
+    the facts and both marts) until the block ends; then release it.
+
+    >>> with PublishedLayers(spark, data_dir) as views:
+    ...     spark.table("monthly_revenue").show()
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.period = period
+        self.clean: DataFrame | None = None
+        self.views: list[str] = []
+
+    def __enter__(self) -> list[str]:
+        from pyspark import StorageLevel
+
+        raw = raw_layer(self.spark, self.data_dir, self.period)
+        for fleet, df in raw.items():
+            df.createOrReplaceTempView(f"raw_{fleet}")
+            self.views.append(f"raw_{fleet}")
+        self.clean = clean_trips_from_raw(raw, self.period).persist(StorageLevel.MEMORY_AND_DISK)
+        self.clean.createOrReplaceTempView("clean_trips")
+        facts = facts_from_clean(self.spark.table("clean_trips"))
+        facts.createOrReplaceTempView("trip_facts")
+        revenue_by_month(self.spark.table("trip_facts").where(F.col("fleet") == "yellow")).createOrReplaceTempView(
+            "monthly_revenue"
+        )
+        passengers_by_hour(self.spark.table("trip_facts").where(F.col("pickup_month") == 5)).createOrReplaceTempView(
+            "hourly_passengers"
+        )
+        audit_counts(tagged_period_rows(raw, self.period), TRIP_COLUMNS, FLEETS).createOrReplaceTempView("quality_audit")
+        self.views.extend(LAYER_VIEWS)
+        return list(self.views)
+
+    def __exit__(self, *exc) -> None:
+        if self.clean is not None:
+            self.clean.unpersist()
+
+
+def published_views(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Publish every layer by name, read each back by name, and report its rows."""
+    with PublishedLayers(spark, data_dir, period) as views:
+        counts = [(name, spark.table(name).count()) for name in views]
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")

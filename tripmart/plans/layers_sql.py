@@ -71,3 +71,16 @@ REJECTED_TRIPS_QUARANTINE_SQL = f"""
 SELECT fleet, reason AS reject_reason, source_file, vendor_id, pickup_ts, dropoff_ts, passenger_count,
   total_amount FROM (SELECT *, {_REASON} AS reason FROM ({_TAGGED_FILES}) t) x WHERE reason IS NOT NULL
 """
+
+PUBLISHED_VIEWS_SQL = (
+    f"WITH {FACTS_CTE} "
+    + " UNION ALL ".join(
+        f"SELECT 'raw_{f}' AS view_name, count(*) AS row_count FROM {f}_trips WHERE source_file IN ({file_list_sql(f)})"
+        for f in ("yellow", "green", "fhv", "fhvhv")
+    )
+    + " UNION ALL SELECT 'clean_trips', count(*) FROM clean"
+    " UNION ALL SELECT 'trip_facts', count(*) FROM facts"
+    " UNION ALL SELECT 'monthly_revenue', count(DISTINCT pickup_month) FROM facts WHERE fleet = 'yellow'"
+    " UNION ALL SELECT 'hourly_passengers', count(DISTINCT pickup_hour) FROM facts WHERE pickup_month = 5"
+    " UNION ALL SELECT 'quality_audit', 4"
+)

@@ -102,3 +102,9 @@ def stratified_trip_sample(
     for df in parts[1:]:
         out = out.unionByName(df)
     return out
+
+
+def ordered_head(mart: DataFrame, key: str, n: int) -> DataFrame:
+    """The first ``n`` rows of a mart in key order, for previews (a mart holds at most one row
+    per month or hour, so the sort is over a handful of rows)."""
+    return mart.orderBy(key).limit(n)
