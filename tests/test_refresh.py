@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripmart.functions.conform import CLEAN_COLUMNS
 from tripmart.plans import refresh as R

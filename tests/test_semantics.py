@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripmart.functions.conform import TRIP_COLUMNS
 from tripmart.operators.quality import audit_counts
