@@ -7,7 +7,7 @@ import pytest
 from tripmart.plans import analytics as A
 from tripmart.plans import analytics_sql as Q
 
-from conftest import check_against_sql, duck_for, sf_dir
+from support import check_against_sql, duck_for, sf_dir
 
 CASES = {
     "fleet_monthly_summary": (A.fleet_monthly_summary, Q.FLEET_MONTHLY_SUMMARY_SQL),

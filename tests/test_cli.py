@@ -7,7 +7,7 @@ import tempfile
 from tripmart.__main__ import main
 from tripmart.catalog import QUERIES
 
-from conftest import sf_dir
+from support import sf_dir
 
 
 def test_catalog_names_match_functions():

@@ -13,7 +13,7 @@ from tripmart.plans import reports as R
 from tripmart.plans.analytics_sql import TRIPS_CTE
 from tripmart.plans.sql_common import FACTS_CTE
 
-from conftest import check_against_sql, duck_for, sf_dir
+from support import check_against_sql, duck_for, sf_dir
 
 CASES = {
     "schema_conformance_check": (C.schema_conformance_check, Q.SCHEMA_CONFORMANCE_CHECK_SQL),

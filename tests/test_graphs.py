@@ -11,7 +11,7 @@ from tripmart.operators.graph import connected_components, pagerank
 from tripmart.plans import graphs as G
 from tripmart.plans.analytics_sql import TRIPS_CTE
 
-from conftest import duck_for, sf_dir
+from support import duck_for, sf_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

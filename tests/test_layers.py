@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.plans import layers
 from tripmart.plans import layers_sql as Q
 
-from conftest import check_against_sql, duck_for, sf_dir
+from support import check_against_sql, duck_for, sf_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

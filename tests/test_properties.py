@@ -17,7 +17,7 @@ from tripmart.plans.layers import (
     tagged_period_rows,
 )
 
-from conftest import assert_same_rows, rows_of_spark, sf_dir
+from support import assert_same_rows, rows_of_spark, sf_dir
 
 
 def test_cleaning_is_idempotent(spark):

@@ -13,7 +13,7 @@ from tripmart.plans.layers import clean_rows, union_all, with_pickup_month
 from tripmart.sources.feeds import FLEETS, file_name, in_files, read_feed
 from tripmart.sources.storage import RunStore
 
-from conftest import assert_same_rows, check_against_sql, duck_for, rows_of_spark, sf_dir
+from support import assert_same_rows, check_against_sql, duck_for, rows_of_spark, sf_dir
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ from tripmart.plans import zones as Z
 from tripmart.plans import zones_sql as Q
 from tripmart.plans.analytics_sql import TRIPS_CTE
 
-from conftest import check_against_sql, duck_for, sf_dir
+from support import check_against_sql, duck_for, sf_dir
 
 CASES = {
     "zone_pickups_monthly": (Z.zone_pickups_monthly, Q.ZONE_PICKUPS_MONTHLY_SQL),

@@ -30,12 +30,18 @@ def connected_components(edges: DataFrame, group: str, src: str, dst: str, max_i
     both = both.checkpoint()
     labels = both.select("g", F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_iter):
-        offered = both.join(labels.withColumnRenamed("node", "a"), ["g", "a"]).groupBy("g", F.col("b").alias("node")).agg(
-            F.min("label").alias("offer")
+        offered = (
+            both.join(labels.withColumnRenamed("node", "a"), ["g", "a"])
+            .groupBy("g", F.col("b").alias("node"))
+            .agg(F.min("label").alias("offer"))
         )
         updated = labels.join(offered, ["g", "node"], "left").select(
-            "g", "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
-        ).checkpoint()
+            "g",
+            "node",
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+            (F.col("offer") < F.col("label")).alias("changed"),
+        )
+        updated = updated.checkpoint()
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("g", "node", "label")
         if changed == 0:
@@ -83,7 +89,8 @@ def pagerank(
             )
         done += batch
         cur = cur.checkpoint()
-        delta = cur.join(prev.withColumnRenamed("x", "x0"), "node").agg(F.max(F.abs(F.col("x") - F.col("x0")))).first()[0]
+        change = cur.join(prev.withColumnRenamed("x", "x0"), "node").agg(F.max(F.abs(F.col("x") - F.col("x0"))))
+        delta = change.first()[0]
         x = cur
         if delta is not None and delta < tol:
             break
