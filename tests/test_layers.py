@@ -68,3 +68,10 @@ def test_quarantine(spark, sf, con):
 def test_published_views(spark, sf, con):
     check_against_sql(layers.published_views(spark, sf), con, Q.PUBLISHED_VIEWS_SQL)
     assert not spark.table("clean_trips").is_cached
+
+
+@pytest.mark.parametrize(
+    "name", ["conformed_period_rows", "rule_not_null", "rule_year", "rule_month_range", "rule_duration"]
+)
+def test_single_operators(spark, sf, con, name):
+    check_against_sql(getattr(layers, name)(spark, sf), con, getattr(Q, f"{name.upper()}_SQL"))

@@ -21,6 +21,11 @@ QUERIES: dict[str, Query] = {
     "quality_audit": layers.quality_audit,
     "rejected_trips_quarantine": layers.rejected_trips_quarantine,
     "published_views": layers.published_views,
+    "conformed_period_rows": layers.conformed_period_rows,
+    "rule_not_null": layers.rule_not_null,
+    "rule_year": layers.rule_year,
+    "rule_month_range": layers.rule_month_range,
+    "rule_duration": layers.rule_duration,
     "monthly_report": reports.monthly_report,
     "hourly_report": reports.hourly_report,
     # fleet and calendar analytics

@@ -306,3 +306,43 @@ def published_views(spark: SparkSession, data_dir: str, period: Period = DEFAULT
     with PublishedLayers(spark, data_dir, period) as views:
         counts = [(name, spark.table(name).count()) for name in views]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
+
+
+# ---------------------------------------------------------------- single operators
+
+def conformed_period_rows(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Every period-file row of every fleet on the six-column trip contract, before any rule:
+    time columns under canonical names, absent measures as typed NULLs, the fleet as a tag."""
+    raw = raw_layer(spark, data_dir, period)
+    return union_all([conform(df, fleet) for fleet, df in raw.items()])
+
+
+def rows_through_rule(spark: SparkSession, data_dir: str, last_rule: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Conformed period rows that pass the ordered rules up to and including ``last_rule``."""
+    from tripmart.operators.quality import RULES
+
+    later = list(RULES[RULES.index(last_rule) + 1:])
+    tagged = tagged_period_rows(raw_layer(spark, data_dir, period), period)
+    reason = F.col("reject_reason")
+    passing = reason.isNull() | reason.isin(later) if later else reason.isNull()
+    return tagged.where(passing).select(*TRIP_COLUMNS)
+
+
+def rule_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period rows with a pickup time."""
+    return rows_through_rule(spark, data_dir, "null_pickup")
+
+
+def rule_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period rows with a pickup in the period's year."""
+    return rows_through_rule(spark, data_dir, "wrong_year")
+
+
+def rule_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period rows with a pickup in the period's months."""
+    return rows_through_rule(spark, data_dir, "wrong_month")
+
+
+def rule_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period rows passing all four rules (drop-off present and after the pickup)."""
+    return rows_through_rule(spark, data_dir, "bad_duration")

@@ -84,3 +84,21 @@ PUBLISHED_VIEWS_SQL = (
     " UNION ALL SELECT 'hourly_passengers', count(DISTINCT pickup_hour) FROM facts WHERE pickup_month = 5"
     " UNION ALL SELECT 'quality_audit', 4"
 )
+
+CONFORMED_PERIOD_ROWS_SQL = _TAGGED
+
+
+def _through(last: int) -> str:
+    rules = [
+        "pickup_ts IS NOT NULL",
+        "year(pickup_ts) = 2023",
+        "month(pickup_ts) BETWEEN 1 AND 5",
+        "dropoff_ts IS NOT NULL AND dropoff_ts > pickup_ts",
+    ]
+    return f"SELECT * FROM ({_TAGGED}) t WHERE " + " AND ".join(f"({r})" for r in rules[: last + 1])
+
+
+RULE_NOT_NULL_SQL = _through(0)
+RULE_YEAR_SQL = _through(1)
+RULE_MONTH_RANGE_SQL = _through(2)
+RULE_DURATION_SQL = _through(3)
