@@ -26,6 +26,7 @@ from tripmart.operators.quality import fleet_frame
 from tripmart.plans.layers import clean_rows, fleet_facts, revenue_by_month, trip_facts, union_all, with_pickup_month
 from tripmart.plans.trips import optional, valid_feed, valid_trips, with_measures
 from tripmart.sources.feeds import DEFAULT_PERIOD, FLEETS, METER_FLEETS, Period, period_rows, read_feed
+from tripmart.sources.storage import work_root
 
 
 def trip_count():
@@ -113,19 +114,24 @@ def vendor_monthly_revenue(spark: SparkSession, data_dir: str, period: Period =
 
 
 def month_over_month_revenue(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Yellow monthly average beside the previous calendar month's, with the change in percent."""
+    """Yellow monthly average beside the previous calendar month's, with the change in percent.
+    The previous month comes from a window over the mart (one row per month), so the feed is
+    scanned once."""
     mart = revenue_by_month(fleet_facts(spark, data_dir, "yellow", period))
-    prev = mart.select(
-        (F.col("pickup_month") + 1).alias("pickup_month"), F.col("avg_total_amount").alias("prev_avg_total_amount")
+    by_month = Window.orderBy("pickup_month")
+    prev_month = F.lag("pickup_month").over(by_month)
+    prev_avg = F.lag("avg_total_amount").over(by_month)
+    out = mart.select(
+        "pickup_month",
+        "avg_total_amount",
+        "total_trips",
+        F.when(prev_month == F.col("pickup_month") - 1, prev_avg).alias("prev_avg_total_amount"),
     )
-    out = mart.join(prev, "pickup_month", "left")
     prev_c = F.col("prev_avg_total_amount")
     change = F.when(prev_c.isNull() | (prev_c == 0), F.lit(None).cast("double")).otherwise(
         round2(F.lit(100.0) * (F.col("avg_total_amount") - prev_c) / prev_c)
     )
-    return out.select(
-        "pickup_month", "avg_total_amount", "total_trips", "prev_avg_total_amount", change.alias("change_pct")
-    ).orderBy("pickup_month")
+    return out.withColumn("change_pct", change).orderBy("pickup_month")
 
 
 def cumulative_daily_revenue(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -162,8 +168,10 @@ def excluded_paid_trips(spark: SparkSession, data_dir: str, period: Period = DEF
 
 def amount_outliers(spark: SparkSession, data_dir: str, threshold: float = 4.0, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Yellow fact trips whose amount lies more than ``threshold`` standard deviations from
-    its month's mean. Month statistics are aggregated first and joined back as a small side."""
-    facts = fleet_facts(spark, data_dir, "yellow", period)
+    its month's mean. The facts are checkpointed once (two passes read them: the month
+    statistics, then the scoring), and the statistics are joined back as a small side."""
+    work_root(spark)
+    facts = fleet_facts(spark, data_dir, "yellow", period).checkpoint()
     stats = facts.groupBy("pickup_month").agg(
         F.avg("total_amount").alias("month_mean"), F.stddev_pop("total_amount").alias("month_stddev")
     )

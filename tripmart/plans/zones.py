@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.calendar import hour_start
 from tripmart.plans.trips import valid_trips
 from tripmart.sources.feeds import DEFAULT_PERIOD, FLEETS, Period, read_feed, read_zones, zone_columns
+from tripmart.sources.storage import work_root
 
 AIRPORT_SERVICE_ZONE = "Airports"
 # Lookup ids of the unknown (264) and outside (265) areas.
@@ -130,11 +131,12 @@ def approx_heavy_routes(
     pairs = routed_trips(spark, data_dir, period).groupBy("pickup_month", "pu_location_id", "do_location_id").agg(
         _count().alias("est_trips")
     )
-    months = pairs.groupBy("pickup_month").agg(F.sum("est_trips").alias("month_trips"))
-    return (
-        pairs.join(months, "pickup_month")
-        .where(F.col("est_trips") >= F.lit(min_share) * F.col("month_trips"))
-        .select("pickup_month", "pu_location_id", "do_location_id", "month_trips", "est_trips")
+    # The month total is a window over the pair counts (bounded per month), not a self-join,
+    # so the feeds are scanned once.
+    months = Window.partitionBy("pickup_month")
+    with_total = pairs.withColumn("month_trips", F.sum("est_trips").over(months))
+    return with_total.where(F.col("est_trips") >= F.lit(min_share) * F.col("month_trips")).select(
+        "pickup_month", "pu_location_id", "do_location_id", "month_trips", "est_trips"
     )
 
 
@@ -194,21 +196,27 @@ def active_trips_per_hour(
     last = nxt - dt.timedelta(hours=1)
     lo, hi = ntz_literal(first), ntz_literal(last)
     trips = valid_trips(spark, data_dir, FLEETS, period)
-    span_first = hour_start("pickup_ts")
     span_last = hour_start(F.col("dropoff_ts") - F.expr("INTERVAL 1 MICROSECOND"))
-    spans = trips.select(
-        "fleet", F.greatest(span_first, lo).alias("s"), F.least(span_last, hi).alias("e")
-    ).where(F.col("s") <= F.col("e"))
-    spans = spans.groupBy("fleet", "s", "e").agg(_count().alias("n"))
+    # One aggregate of hour spans feeds both counts; it is checkpointed (it is small: one row
+    # per distinct span), so the feeds are scanned and deduplicated once.
+    work_root(spark)
+    spans = (
+        trips.select("fleet", hour_start("pickup_ts").alias("h0"), span_last.alias("h1"))
+        .select("fleet", "h0", F.greatest("h0", lo).alias("s"), F.least("h1", hi).alias("e"))
+        .groupBy("fleet", "h0", "s", "e")
+        .agg(_count().alias("n"))
+        .checkpoint()
+    )
     active = (
-        spans.select("fleet", "n", F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+        spans.where(F.col("s") <= F.col("e"))
+        .select("fleet", "n", F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
         .groupBy("fleet", "hour_start")
         .agg(F.sum("n").alias("active_trips"))
     )
     starting = (
-        trips.where((F.col("pickup_ts") >= lo) & (F.col("pickup_ts") < ntz_literal(nxt)))
-        .groupBy("fleet", hour_start("pickup_ts").alias("hour_start"))
-        .agg(_count().alias("starting_trips"))
+        spans.where((F.col("h0") >= lo) & (F.col("h0") <= hi))
+        .groupBy("fleet", F.col("h0").alias("hour_start"))
+        .agg(F.sum("n").alias("starting_trips"))
     )
     spine = fleet_frame(spark, FLEETS).select(
         "fleet", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
