@@ -69,7 +69,7 @@ def pagerank(
     checkpoint and a convergence check (largest change below ``tol``)."""
     spark = edges.sparkSession
     work_root(spark)
-    e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w"))
+    e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w")).checkpoint()
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct().checkpoint()
     n = nodes.count()
     out_w = e.groupBy("u").agg(F.sum("w").alias("out_weight"))
