@@ -57,7 +57,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-14,
     max_iter: int = 1000,
-    batch: int = 20,
+    batch: int = 10,
 ) -> DataFrame:
     """Weighted PageRank: returns ``node, rank``, the fixed point of
     r(v) = (1 - d) / N + d * (sum_u r(u) w(u, v) / W(u) + sum over dangling u of r(u) / N).

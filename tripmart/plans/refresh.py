@@ -54,16 +54,17 @@ def full_refresh(
     period: Period = DEFAULT_PERIOD,
     revenue_fleet: str = "yellow",
     passenger_month: int = 5,
+    fleets: tuple[str, ...] = FLEETS,
 ) -> RunStore:
     """Run raw load, audit, clean table, facts and both marts, each written as a table of one
     run, and publish the run. Each layer reads the previous layer's written table."""
     store = RunStore(spark, root)
-    raw = raw_layer(spark, data_dir, period)
+    raw = raw_layer(spark, data_dir, period, fleets)
     written_raw: dict[str, DataFrame] = {}
     for fleet, df in raw.items():
         store.write(f"raw_{fleet}", df)
         written_raw[fleet] = spark.read.parquet(store.table_path(f"raw_{fleet}"))
-    store.write("quality_audit", audit_counts(tagged_period_rows(written_raw, period), TRIP_COLUMNS, FLEETS))
+    store.write("quality_audit", audit_counts(tagged_period_rows(written_raw, period), TRIP_COLUMNS, fleets))
     store.write("clean_trips", clean_trips_from_raw(written_raw, period), partition_by=("fleet", "pickup_month"))
     clean = spark.read.schema(CLEAN_SCHEMA).parquet(store.table_path("clean_trips"))
     store.write("trip_facts", facts_from_clean(clean))
