@@ -47,6 +47,35 @@ def zone_id(df: DataFrame, name: str | None) -> Column:
     return F.col(name).try_cast("bigint")
 
 
+class PreparedTrips(str):
+    """A feed folder whose valid trips have been written once by ``prepare_valid_layer``.
+
+    It is the feed folder's path (so it can be passed wherever a ``data_dir`` is taken) and
+    also names the prepared layer; queries then read each fleet's valid trips from the layer
+    instead of deduplicating the raw feed again, and month filters prune its partitions."""
+
+    valid_dir: str
+    period: Period
+
+    def __new__(cls, data_dir: str, valid_dir: str, period: Period = DEFAULT_PERIOD) -> "PreparedTrips":
+        obj = super().__new__(cls, str(data_dir))
+        obj.valid_dir = valid_dir.rstrip("/")
+        obj.period = period
+        return obj
+
+
+def prepare_valid_layer(
+    spark: SparkSession, data_dir: str, out_dir: str, fleets: tuple[str, ...] = FLEETS, period: Period = DEFAULT_PERIOD
+) -> PreparedTrips:
+    """Write each fleet's valid trips once, partitioned by pickup month, and return a handle
+    that the analytics accept in place of ``data_dir``."""
+    for fleet in fleets:
+        valid_feed(spark, str(data_dir), fleet, period).write.mode("overwrite").partitionBy("pickup_month").parquet(
+            f"{out_dir.rstrip('/')}/{fleet}"
+        )
+    return PreparedTrips(str(data_dir), out_dir, period)
+
+
 def valid_feed(
     spark: SparkSession,
     data_dir: str,
@@ -56,7 +85,14 @@ def valid_feed(
 ) -> DataFrame:
     """Distinct valid trips of one feed over all its files, with every source column but
     ``source_file``, plus ``fleet``, ``pickup_ts``, ``dropoff_ts`` and ``pickup_month``.
-    ``normalise`` rewrites raw values before trips are compared."""
+    ``normalise`` rewrites raw values before trips are compared.
+
+    With a ``PreparedTrips`` folder (same period, no ``normalise``), the prepared layer is
+    read instead."""
+    if isinstance(data_dir, PreparedTrips) and normalise is None and data_dir.period == period:
+        layer = spark.read.parquet(f"{data_dir.valid_dir}/{fleet}")
+        raw_cols = [c for c in read_feed(spark, data_dir, fleet).columns if c != SOURCE_FILE]
+        return layer.select(*raw_cols, "fleet", "pickup_ts", "dropoff_ts", F.col("pickup_month").cast("int"))
     raw = read_feed(spark, data_dir, fleet)
     pu, do = time_columns(raw, fleet)
     body = raw.drop(SOURCE_FILE)
