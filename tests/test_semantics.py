@@ -154,3 +154,23 @@ def test_plan_has_no_python_and_prunes_columns(spark):
     assert plan.count("FileScan parquet") == 1
     assert "PushedFilters" in plan and "source_file" in plan
     assert "fare_amount" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_scan_each_feed_once(spark):
+    import os
+
+    from tripmart.plans import analytics
+    from tripmart.plans.layers import quality_audit, trip_facts
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    audit = _plan(quality_audit(spark, d, publish=False))
+    assert audit.count("FileScan parquet") == 4 and "Python" not in audit
+    facts = _plan(trip_facts(spark, d, publish=False))
+    assert facts.count("FileScan parquet") == 2, "feeds without measures are pruned from the facts"
+    assert "fhv_trips" not in facts
+    mom = _plan(analytics.month_over_month_revenue(spark, d))
+    assert mom.count("FileScan parquet") == 1

@@ -14,7 +14,7 @@ import json
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,7 +40,7 @@ def drift_union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _file_label() -> F.Column:
+def _file_label() -> Column:
     """The monthly file a row came from: the path element named like a monthly file (a
     file, or a folder of part files), else the data file's own name."""
     monthly = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+_\d{4}-\d{2}\.parquet)(/|$)", 1)
