@@ -98,3 +98,12 @@ def test_small_graphs(spark):
     exp = _pagerank_dense({(1, 2): 1.0, (2, 1): 1.0, (2, 3): 2.0})
     for k in exp:
         assert math.isclose(got[k], exp[k], rel_tol=1e-9)
+
+
+def test_components_match_recursive_sql(spark, data):
+    from support import check_against_sql
+
+    from tripmart.plans.graphs_sql import ZONE_COMPONENTS_BY_FLEET_SQL
+
+    d, con = data
+    check_against_sql(G.zone_components_by_fleet(spark, d), con, ZONE_COMPONENTS_BY_FLEET_SQL)
