@@ -107,3 +107,12 @@ def test_components_match_recursive_sql(spark, data):
 
     d, con = data
     check_against_sql(G.zone_components_by_fleet(spark, d), con, ZONE_COMPONENTS_BY_FLEET_SQL)
+
+
+def test_pagerank_matches_recursive_sql(spark, data):
+    from support import check_against_sql
+
+    from tripmart.plans.graphs_sql import ZONE_FLOW_PAGERANK_SQL
+
+    d, con = data
+    check_against_sql(G.zone_flow_pagerank(spark, d), con, ZONE_FLOW_PAGERANK_SQL)

@@ -24,3 +24,25 @@ comp AS (SELECT fleet, node AS location_id, min(start) AS component_id FROM reac
 SELECT fleet, location_id, component_id,
   count(*) OVER (PARTITION BY fleet, component_id) AS component_size FROM comp
 """
+
+
+# Power iteration in SQL: a recursive statement keyed by node replaces each node's value
+# every round (x = 0.15 / N + 0.85 * inflow, dangling mass leaking) for 300 rounds, then the
+# values are normalised to sum to 1.
+ZONE_FLOW_PAGERANK_SQL = f"""
+WITH RECURSIVE {TRIPS_CTE},
+e AS (SELECT pu_location_id AS u, do_location_id AS v, count(*) AS w FROM trips
+      WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL GROUP BY ALL),
+nodes AS (SELECT u AS node FROM e UNION SELECT v FROM e),
+n AS (SELECT count(*) AS n FROM nodes),
+p AS (SELECT e.u, e.v, e.w / sum(e.w) OVER (PARTITION BY e.u) AS p FROM e),
+it(node, x, k) USING KEY (node) AS (
+  SELECT node, 1.0 / (SELECT n FROM n), 0 FROM nodes
+  UNION
+  SELECT nodes.node,
+         0.15 / (SELECT n FROM n) + 0.85 * coalesce((SELECT sum(i.x * p.p) FROM recurring.it i JOIN p ON p.u = i.node WHERE p.v = nodes.node), 0),
+         (SELECT max(k) FROM recurring.it) + 1
+  FROM nodes WHERE (SELECT max(k) FROM recurring.it) < 300
+)
+SELECT node AS location_id, x / sum(x) OVER () AS rank_score FROM it
+"""
