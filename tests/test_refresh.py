@@ -97,3 +97,41 @@ def test_backfill(spark, sf, con):
     R.monthly_revenue_backfill(spark, sf, mart)
     again = R.monthly_revenue_backfill(spark, sf, mart)
     check_against_sql(again, con, Q.MONTHLY_REVENUE_BACKFILL_SQL)
+
+
+def _made_up_feeds(spark, root, drop_pickup_of=None, skip=()):
+    """Small feed tables made up for the test, in the feeds' own layouts."""
+    import datetime as dt
+
+    from tripmart.sources.feeds import FEED_SCHEMAS
+
+    t0, t1 = dt.datetime(2023, 5, 2, 8), dt.datetime(2023, 5, 2, 8, 30)
+    rows = {
+        "yellow": [(1, t0, t1, 1.0, 1.0, 1.0, "N", 1, 2, 1, 10.0, 1.0, 0.0, 12.0, 2.5, 0.0, "yellow_tripdata_2023-05.parquet")],
+        "green": [(2, t0, t1, "N", 1.0, 1, 2, 1.0, 1.0, 9.0, 0.0, None, 10.0, 1.0, 1.0, 0.0, "green_tripdata_2023-05.parquet")],
+        "fhv": [("B00001", t0, t1, 1.0, 2.0, None, None, "fhv_tripdata_2023-05.parquet")],
+        "fhvhv": [("HV0003", "B10001", t0, None, t0, t1, 1, 2, 1.0, 1800, 10.0, 0.0, 8.0, "N", "N", "fhvhv_tripdata_2023-05.parquet")],
+    }
+    for fleet, data in rows.items():
+        if fleet in skip:
+            continue
+        df = spark.createDataFrame(data, FEED_SCHEMAS[fleet])
+        if fleet == drop_pickup_of:
+            df = df.drop("pickup_datetime", "lpep_pickup_datetime", "tpep_pickup_datetime")
+        df.write.parquet(f"{root}/{fleet}_trips.parquet")
+    return root
+
+
+def test_refresh_fails_naming_the_feed_without_pickup(spark):
+    from tripmart.sources.feeds import MissingColumnError
+
+    data = _made_up_feeds(spark, scratch(), drop_pickup_of="fhvhv")
+    with pytest.raises(MissingColumnError, match="fhvhv"):
+        R.full_refresh(spark, data, scratch())
+
+
+def test_refresh_goes_on_without_an_unreadable_feed(spark):
+    data = _made_up_feeds(spark, scratch(), skip=("green",))
+    counts = {r.table_name: r.row_count for r in R.table_counts(R.full_refresh(spark, data, scratch())).collect()}
+    assert "raw_green" not in counts
+    assert counts["raw_yellow"] == 1 and counts["trip_facts"] == 1 and counts["quality_audit"] == 4
