@@ -76,3 +76,45 @@ def test_zone_windows_count_each_trip_once(spark):
     ]
     assert all(r.window_end - r.window_start == dt.timedelta(minutes=15) for r in rows)
     assert stream.windows(spark).where(F.col("pu_location_id") != 132).count() == 0
+
+
+def land_events(spark, landing):
+    feb = "yellow_tripdata_2023-02.parquet"
+    mar = "yellow_tripdata_2023-03.parquet"
+    apr = "yellow_tripdata_2023-04.parquet"
+    first = [
+        yellow_row(T(2023, 2, 1, 10, 5), T(2023, 2, 1, 10, 25), 10.0, 1.0, feb),
+        yellow_row(T(2023, 2, 1, 10, 40), T(2023, 2, 1, 10, 55), 11.0, 1.0, feb),
+        yellow_row(T(2023, 2, 1, 12, 30), T(2023, 2, 1, 12, 45), 12.0, 1.0, feb),
+    ]
+    second = [
+        yellow_row(T(2023, 2, 1, 12, 30), T(2023, 2, 1, 12, 45), 12.0, 1.0, mar),  # copy within the delay
+        yellow_row(T(2023, 2, 1, 13, 10), T(2023, 2, 1, 13, 30), 14.0, 1.0, mar),
+    ]
+    third = [
+        yellow_row(T(2023, 2, 1, 9, 0), T(2023, 2, 1, 9, 20), 13.0, 1.0, apr),  # far behind the watermark
+        yellow_row(T(2023, 2, 1, 15, 0), T(2023, 2, 1, 15, 20), 15.0, 1.0, apr),
+    ]
+    for name, rows in ((feb, first), (mar, second), (apr, third)):
+        spark.createDataFrame(rows, FEED_SCHEMAS["yellow"]).coalesce(1).write.parquet(f"{landing}/yellow/{name}")
+
+
+def test_hourly_counts_emit_closed_hours_and_drop_late_rows(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="hourly-")
+    land_events(spark, landing)
+    jobs.run_hourly_counts_watermark(spark, landing, f"{out}/t", f"{out}/c", fleets=("yellow",))
+    rows = {(r.hour_start, r.trips) for r in jobs.read_fleet_outputs(spark, f"{out}/t", ("yellow",)).collect()}
+    assert (T(2023, 2, 1, 10), 2) in rows, rows
+    assert all(h != T(2023, 2, 1, 9) for h, _ in rows), rows
+    assert all(h < T(2023, 2, 1, 13) for h, _ in rows), rows
+
+
+def test_dedup_within_watermark_drops_near_copies(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="dedup-")
+    land_events(spark, landing)
+    jobs.run_dedup_within_watermark(spark, landing, f"{out}/t", f"{out}/c", fleets=("yellow",))
+    got = [r.pickup_ts for r in jobs.read_fleet_outputs(spark, f"{out}/t", ("yellow",)).collect()]
+    assert got.count(T(2023, 2, 1, 12, 30)) == 1
+    assert T(2023, 2, 1, 13, 10) in got and T(2023, 2, 1, 10, 5) in got

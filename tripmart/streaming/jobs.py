@@ -264,8 +264,10 @@ def run_hourly_counts_watermark(
     period: Period = DEFAULT_PERIOD,
 ) -> None:
     """Hourly pickup counts per fleet, each hour emitted once the watermark (latest pickup
-    seen minus ``delay``) passes its end; rows arriving behind the watermark are dropped.
-    State holds only the hours still open, so it stays small."""
+    seen minus ``delay``) passes its end; rows arriving behind the watermark are dropped
+    (Spark judges lateness against the watermark of the previous micro-batch, so a row is
+    dropped from the batch after the one that moved the watermark past it). State holds
+    only the hours still open, so it stays small."""
     from tripmart.operators.quality import is_valid
 
     for fleet in fleets:
