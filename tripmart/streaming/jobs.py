@@ -46,22 +46,28 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _run_all(queries: list[StreamingQuery]) -> None:
+    """Wait for queries started together (one per feed, each with its own checkpoint)."""
+    for q in queries:
+        _run(q)
+
+
 # ---------------------------------------------------------------- raw ingest
 
 def run_raw_ingest(
     spark: SparkSession, landing: str, raw_root: str, checkpoint_root: str, fleets: tuple[str, ...] = FLEETS
 ) -> None:
     """Append every landed file, whole and once, to one raw table per fleet."""
-    for fleet in fleets:
-        q = (
-            file_stream(spark, landing, fleet)
-            .writeStream.format("parquet")
-            .option("path", f"{raw_root}/raw_{fleet}")
-            .option("checkpointLocation", f"{checkpoint_root}/raw_{fleet}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        _run(q)
+    queries = [
+        file_stream(spark, landing, fleet)
+        .writeStream.format("parquet")
+        .option("path", f"{raw_root}/raw_{fleet}")
+        .option("checkpointLocation", f"{checkpoint_root}/raw_{fleet}")
+        .trigger(availableNow=True)
+        .start()
+        for fleet in fleets
+    ]
+    _run_all(queries)
 
 
 def raw_ingest_report(spark: SparkSession, raw_root: str, fleets: tuple[str, ...] = FLEETS) -> DataFrame:
@@ -237,15 +243,15 @@ class ZoneWindowStream:
         return process
 
     def run(self, spark: SparkSession, landing: str, checkpoint_root: str, fleets: tuple[str, ...]) -> None:
-        for fleet in fleets:
-            q = (
-                file_stream(spark, landing, fleet)
-                .writeStream.foreachBatch(self.processor(fleet))
-                .option("checkpointLocation", f"{checkpoint_root}/{fleet}")
-                .trigger(availableNow=True)
-                .start()
-            )
-            _run(q)
+        queries = [
+            file_stream(spark, landing, fleet)
+            .writeStream.foreachBatch(self.processor(fleet))
+            .option("checkpointLocation", f"{checkpoint_root}/{fleet}")
+            .trigger(availableNow=True)
+            .start()
+            for fleet in fleets
+        ]
+        _run_all(queries)
 
     def windows(self, spark: SparkSession) -> DataFrame:
         deltas = read_batches(spark, self.window_store)
@@ -270,6 +276,7 @@ def run_hourly_counts_watermark(
     only the hours still open, so it stays small."""
     from tripmart.operators.quality import is_valid
 
+    queries = []
     for fleet in fleets:
         s = file_stream(spark, landing, fleet)
         pu, do = time_columns(s, fleet)
@@ -284,7 +291,7 @@ def run_hourly_counts_watermark(
                 "trips",
             )
         )
-        q = (
+        queries.append(
             counts.writeStream.outputMode("append")
             .format("parquet")
             .option("path", f"{out}/fleet_{fleet}")
@@ -292,7 +299,7 @@ def run_hourly_counts_watermark(
             .trigger(availableNow=True)
             .start()
         )
-        _run(q)
+    _run_all(queries)
 
 
 def run_dedup_within_watermark(
@@ -306,6 +313,7 @@ def run_dedup_within_watermark(
     """Drop repeated trip records (equal in every column but the file) that arrive within
     ``delay`` of each other in event time; state is evicted once the watermark passes, so
     it stays bounded. Copies arriving later than that are kept as new rows."""
+    queries = []
     for fleet in fleets:
         s = file_stream(spark, landing, fleet)
         pu, do = time_columns(s, fleet)
@@ -318,14 +326,14 @@ def run_dedup_within_watermark(
             F.col(do).alias("dropoff_ts"),
             F.col(SOURCE_FILE),
         )
-        q = (
+        queries.append(
             trips.writeStream.format("parquet")
             .option("path", f"{out}/fleet_{fleet}")
             .option("checkpointLocation", f"{checkpoint_root}/{fleet}")
             .trigger(availableNow=True)
             .start()
         )
-        _run(q)
+    _run_all(queries)
 
 
 def read_fleet_outputs(spark: SparkSession, out: str, fleets: tuple[str, ...] = FLEETS) -> DataFrame:
