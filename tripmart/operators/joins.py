@@ -1,0 +1,18 @@
+"""Joins against small per-group statistics."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """The side marked for broadcast when it has at most ``max_rows`` rows, else unchanged
+    (then Spark shuffles both sides, with adaptive skew handling for hot keys). The side is
+    checkpointed first, so counting it does not compute it twice."""
+    side = side.checkpoint()
+    small = side.limit(max_rows + 1).count() <= max_rows
+    return (F.broadcast(side) if small else side), small
