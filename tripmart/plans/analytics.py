@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import (
+    day_period,
     hours_between,
     iso_weekday,
     minutes_between,
@@ -96,8 +97,6 @@ def hourly_passengers_by_fleet(
 
 def day_period_summary(spark: SparkSession, data_dir: str, month: int = 5, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """One month's fact trips per fleet and day period: trips, mean passengers and amount."""
-    from tripmart.functions.calendar import day_period
-
     facts = trip_facts(spark, data_dir, period, publish=False).where(F.col("pickup_month") == month)
     return facts.groupBy("fleet", day_period("pickup_hour").alias("day_period")).agg(
         trip_count().alias("trips"),

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import round2
 from tripmart.functions.conform import CLEAN_COLUMNS, TRIP_COLUMNS, check_contract, conform
-from tripmart.operators.quality import audit_counts, deduplicate, is_valid, reject_reason
+from tripmart.operators.quality import RULES, audit_counts, deduplicate, is_valid, reject_reason
 from tripmart.sources.feeds import (
     DEFAULT_PERIOD,
     FLEETS,
@@ -30,6 +31,7 @@ from tripmart.sources.feeds import (
     period_rows,
     read_feed,
 )
+from tripmart.sources.storage import fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -237,8 +239,6 @@ def rejected_trips_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Write the rejected rows to their own table and return that table."""
-    from tripmart.sources.storage import fresh_dir
-
     path = out_dir or fresh_dir(spark, "quarantine")
     quarantine_rows(raw_layer(spark, data_dir, period), period).write.mode("overwrite").partitionBy(
         "fleet", "reject_reason"
@@ -276,8 +276,6 @@ class PublishedLayers:
         self.views: list[str] = []
 
     def __enter__(self) -> list[str]:
-        from pyspark import StorageLevel
-
         raw = raw_layer(self.spark, self.data_dir, self.period)
         for fleet, df in raw.items():
             df.createOrReplaceTempView(f"raw_{fleet}")
@@ -319,8 +317,6 @@ def conformed_period_rows(spark: SparkSession, data_dir: str, period: Period = D
 
 def rows_through_rule(spark: SparkSession, data_dir: str, last_rule: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Conformed period rows that pass the ordered rules up to and including ``last_rule``."""
-    from tripmart.operators.quality import RULES
-
     later = list(RULES[RULES.index(last_rule) + 1:])
     tagged = tagged_period_rows(raw_layer(spark, data_dir, period), period)
     reason = F.col("reject_reason")

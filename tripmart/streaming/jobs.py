@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.conform import CLEAN_COLUMNS, TRIP_COLUMNS, conform
-from tripmart.operators.quality import AUDIT_COLUMNS, RULES, fleet_frame, reject_reason
+from tripmart.operators.quality import AUDIT_COLUMNS, RULES, fleet_frame, is_valid, reject_reason
 from tripmart.plans.layers import facts_from_clean, union_all, with_pickup_month
 from tripmart.plans.trips import endpoints
 from tripmart.sources.feeds import DEFAULT_PERIOD, FEED_SCHEMAS, FLEETS, SOURCE_FILE, Period, time_columns
@@ -217,8 +217,6 @@ class ZoneWindowStream:
         return f"{self.out}/windows"
 
     def processor(self, fleet: str):
-        from tripmart.operators.quality import is_valid
-
         def process(batch: DataFrame, batch_id: int) -> None:
             pu, do = time_columns(batch, fleet)
             body = batch.drop(SOURCE_FILE).where(is_valid(F.col(pu), F.col(do), self.period))
@@ -274,8 +272,6 @@ def run_hourly_counts_watermark(
     (Spark judges lateness against the watermark of the previous micro-batch, so a row is
     dropped from the batch after the one that moved the watermark past it). State holds
     only the hours still open, so it stays small."""
-    from tripmart.operators.quality import is_valid
-
     queries = []
     for fleet in fleets:
         s = file_stream(spark, landing, fleet)
