@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +48,18 @@ def _file_label() -> Column:
     return F.when(monthly != "", monthly).otherwise(F.col("_metadata.file_name"))
 
 
+# Footers are read concurrently; each read is a small request to storage.
+FOOTER_READERS = 16
+
+
+def _footer_schema(spark: SparkSession, path: str) -> tuple[StructType | None, str]:
+    try:
+        return spark.read.parquet(path).schema, ""
+    except Exception as exc:  # missing path or unreadable footer: reported by the caller
+        text = str(exc)
+        return None, "missing" if "PATH_NOT_FOUND" in text or "does not exist" in text else "unreadable"
+
+
 def load_files(spark: SparkSession, paths: list[str], tag_file: bool = True) -> FileLoad:
     """Read Parquet files with their own schemas, tolerating missing and damaged files.
 
@@ -54,12 +67,10 @@ def load_files(spark: SparkSession, paths: list[str], tag_file: bool = True) ->
     such column, so rows per file can be reported."""
     groups: dict[str, list[str]] = {}
     skipped: dict[str, str] = {}
-    for path in paths:
-        try:
-            schema = spark.read.parquet(path).schema
-        except Exception as exc:  # missing path or unreadable footer: report and go on
-            text = str(exc)
-            reason = "missing" if "PATH_NOT_FOUND" in text or "does not exist" in text else "unreadable"
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        footers = list(pool.map(lambda p: _footer_schema(spark, p), paths))
+    for path, (schema, reason) in zip(paths, footers):
+        if schema is None:
             skipped[path] = reason
             log.warning("skipping %s (%s)", path, reason)
             continue
