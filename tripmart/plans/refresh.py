@@ -10,6 +10,7 @@ a repeated or re-delivered trip, or a rerun after a stop, adds nothing.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from tripmart.plans.layers import (
     with_pickup_month,
 )
 from tripmart.sources.feeds import DEFAULT_PERIOD, FLEETS, SOURCE_FILE, Period, file_name, in_files, read_feed
-from tripmart.sources.storage import RunStore, fresh_dir, new_run_id
+from tripmart.sources.storage import RunStore, fresh_dir, new_run_id, work_root
 
 log = logging.getLogger(__name__)
 
@@ -180,7 +181,19 @@ def merge_month(
     ).select(*CLEAN_COLUMNS)
     data_path = _data_path(table_dir)
     if _exists(spark, data_path):
+        # The batch is computed once; its (fleet, month) partition keys, a set bounded by
+        # fleets times months, restrict the stored table to the partitions it can match, so
+        # the anti-join reads only those.
+        work_root(spark)
+        batch = batch.checkpoint()
+        touched = [(r.fleet, r.pickup_month) for r in batch.select("fleet", "pickup_month").distinct().collect()]
         existing = read_clean_table(spark, data_path)
+        if touched:
+            keep = reduce(
+                lambda a, b: a | b,
+                [(F.col("fleet") == f) & (F.col("pickup_month") == m) for f, m in touched],
+            )
+            existing = existing.where(keep)
         cond = [batch["fleet"] == existing["fleet"], batch["pickup_month"] == existing["pickup_month"]]
         cond += [batch[c].eqNullSafe(existing[c]) for c in TRIP_COLUMNS if c != "fleet"]
         batch = batch.join(existing, cond, "left_anti")
