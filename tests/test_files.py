@@ -75,3 +75,32 @@ def test_landed_feeds_period_selection_and_stray_rows(spark):
 def test_no_readable_feed_fails(spark):
     with pytest.raises(FileNotFoundError):
         load_landed_feeds(spark, tempfile.mkdtemp(prefix="empty-"), Period())
+
+
+def test_raw_layer_load_goes_on_without_a_feed_and_fails_without_any(spark):
+    from tripmart.plans.layers import raw_layer_load
+    from tripmart.sources.feeds import FEED_SCHEMAS
+
+    data = tempfile.mkdtemp(prefix="feeds-")
+    row = (1, T(2023, 5, 2, 8), T(2023, 5, 2, 9), 1.0, 1.0, 1.0, "N", 1, 2, 1, 9.0, 0.0, 0.0, 10.0, 2.5, 0.0,
+           "yellow_tripdata_2023-05.parquet")
+    spark.createDataFrame([row, row], FEED_SCHEMAS["yellow"]).write.parquet(f"{data}/yellow_trips.parquet")
+    report = {(r.fleet, r.source_file): (r.file_month, r.rows) for r in raw_layer_load(spark, data).collect()}
+    assert report == {("yellow", "yellow_tripdata_2023-05.parquet"): (5, 2)}
+    with pytest.raises(FileNotFoundError):
+        raw_layer_load(spark, tempfile.mkdtemp(prefix="no-feeds-"))
+
+
+def test_cli_stream_job(spark):
+    from tripmart.__main__ import main
+    from tripmart.sources.feeds import FEED_SCHEMAS
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    row = (1, T(2023, 5, 2, 8), T(2023, 5, 2, 9), 1.0, 1.0, 1.0, "N", 1, 2, 1, 9.0, 0.0, 0.0, 10.0, 2.5, 0.0,
+           "yellow_tripdata_2023-05.parquet")
+    spark.createDataFrame([row], FEED_SCHEMAS["yellow"]).write.parquet(f"{landing}/yellow/yellow_tripdata_2023-05.parquet")
+    for fleet in ("green", "fhv", "fhvhv"):
+        os.makedirs(f"{landing}/{fleet}")
+    out = tempfile.mkdtemp(prefix="cli-stream-")
+    assert main(["stream", "raw_ingest", landing, f"{out}/t", "--checkpoint", f"{out}/c"]) == 0
+    assert spark.read.parquet(f"{out}/t/raw_yellow").count() == 1
