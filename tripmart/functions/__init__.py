@@ -1,0 +1 @@
+"""Column expressions: the trip contract and casts, calendar parts, durations and labels."""
