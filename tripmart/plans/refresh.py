@@ -30,8 +30,18 @@ from tripmart.plans.layers import (
     union_all,
     with_pickup_month,
 )
-from tripmart.sources.feeds import DEFAULT_PERIOD, FLEETS, SOURCE_FILE, Period, file_name, in_files, read_feed
-from tripmart.sources.storage import RunStore, fresh_dir, new_run_id, work_root
+from tripmart.operators.quality import is_valid
+from tripmart.sources.feeds import (
+    DEFAULT_PERIOD,
+    FLEETS,
+    SOURCE_FILE,
+    Period,
+    file_name,
+    in_files,
+    read_feed,
+    time_columns,
+)
+from tripmart.sources.storage import RunStore, fresh_dir, new_run_id
 
 log = logging.getLogger(__name__)
 
@@ -150,6 +160,19 @@ def merged_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
+def _touched_months(spark: SparkSession, data_dir: str, files: dict[str, str], period: Period) -> DataFrame:
+    """Distinct (fleet, pickup month) of the valid rows in the given files of each fleet."""
+    parts = []
+    for fleet, name in files.items():
+        raw = read_feed(spark, data_dir, fleet).where(in_files([name]))
+        pu, do = time_columns(raw, fleet)
+        pickup, dropoff = F.col(pu).try_cast("timestamp_ntz"), F.col(do).try_cast("timestamp_ntz")
+        parts.append(
+            raw.where(is_valid(pickup, dropoff, period)).select(F.lit(fleet).alias("fleet"), F.month(pickup).alias("pickup_month"))
+        )
+    return union_all(parts).distinct()
+
+
 def merge_month(
     spark: SparkSession,
     data_dir: str,
@@ -181,12 +204,10 @@ def merge_month(
     ).select(*CLEAN_COLUMNS)
     data_path = _data_path(table_dir)
     if _exists(spark, data_path):
-        # The batch is computed once; its (fleet, month) partition keys, a set bounded by
-        # fleets times months, restrict the stored table to the partitions it can match, so
-        # the anti-join reads only those.
-        work_root(spark)
-        batch = batch.checkpoint()
-        touched = [(r.fleet, r.pickup_month) for r in batch.select("fleet", "pickup_month").distinct().collect()]
+        # The pickup months the new files bring (read from two pushed-down columns of those
+        # files, a set bounded by fleets times months) restrict the stored table to the
+        # partitions the batch can match, so the anti-join reads only those.
+        touched = [(r.fleet, r.pickup_month) for r in _touched_months(spark, data_dir, wanted, period).collect()]
         existing = read_clean_table(spark, data_path)
         if touched:
             keep = reduce(

@@ -58,16 +58,6 @@ def new_rows(
     if seen is None:
         return distinct
     earlier = seen.where(F.col("batch_id") < batch_id)
-    # The batch's values of the partition keys (a set bounded by the partitions) restrict the
-    # store to the partitions the batch can match.
-    touched = [tuple(r) for r in batch.select(*equal_keys).distinct().collect()]
-    if touched:
-        earlier = earlier.where(
-            reduce(
-                lambda a, b: a | b,
-                [reduce(lambda x, y: x & y, [F.col(c) == v for c, v in zip(equal_keys, t)]) for t in touched],
-            )
-        )
     conds = [distinct[c] == earlier[c] for c in equal_keys]
     conds += [distinct[c].eqNullSafe(earlier[c]) for c in key if c not in equal_keys]
     return distinct.join(earlier, reduce(lambda a, b: a & b, conds), "left_anti")
