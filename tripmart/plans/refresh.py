@@ -184,8 +184,8 @@ def merge_month(
     """Upsert the clean trips of one file month into the persisted clean table.
 
     New rows are cleaned as one batch (conform, rules, deduplication), then anti-joined with
-    the table on all six trip columns (NULL equal to NULL) plus fleet and month, which lets
-    Spark prune the table's partitions to the ones the batch touches. Files already in the
+    the table on all six trip columns (NULL equal to NULL) plus fleet and month, reading only
+    the table's partitions for the fleets and months the new files bring. Files already in the
     merge log are skipped; the log is written after the data, so a stop in between makes the
     rerun merge the same files again, which adds nothing."""
     done_df = merged_files(spark, table_dir)

@@ -4,9 +4,9 @@ Every output of micro-batch ``N`` is written to its own ``batch_id=N`` folder wi
 overwrite, so a batch replayed after a failure replaces exactly what it wrote before, and
 the streaming checkpoint decides which batches count. Deduplication across the whole
 stream is an anti-join of the batch against the rows kept by earlier batches (a table, not
-operator state), with the batch's fleet and month as extra join keys so the store's
-partitions outside them are pruned; state therefore lives in files that grow with the data,
-not in executor memory.
+operator state), reading only the folders of earlier batches and joining on the store's
+partition columns (fleet, month) plus the trip columns; state therefore lives in files that
+grow with the data, not in executor memory.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def new_rows(
     """Rows of ``batch`` (deduplicated on ``key``) whose key no earlier batch kept.
 
     ``equal_keys`` are never NULL and compared with plain equality (partition columns of the
-    store, used for pruning); the others compare NULL equal to NULL."""
+    store); the others compare NULL equal to NULL."""
     distinct = batch.dropDuplicates(key)
     seen = read_batches(batch.sparkSession, store, schema)
     if seen is None:
