@@ -92,3 +92,11 @@ def test_stratified_sample(spark, data):
         con.sql(f"WITH {TRIPS_CTE} SELECT fleet, pickup_month, pickup_ts, dropoff_ts FROM trips").fetchall()
     )
     assert all(t in valid_rows for t in a)
+
+
+def test_ordered_head_keeps_key_order(spark):
+    from tripmart.plans.layers import hourly_passengers
+
+    head = R.ordered_head(hourly_passengers(spark, sf_dir("sf0.01"), publish=False), "pickup_hour", 10).collect()
+    hours = [r.pickup_hour for r in head]
+    assert hours == sorted(hours) and len(hours) == 10
