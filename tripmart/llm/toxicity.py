@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.hashing import text_chunks, word_hashes
 from tripmart.llm.tables import read_table, written
 
-SAMPLE = 20_000
+SAMPLE = 10_000
 FEATURE_BITS = 18
 BEGINNING = 5
 # Twice the log-likelihood ratio by which the grades of the texts with and without a feature must
@@ -79,7 +79,7 @@ def evidence(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.nd
 def fit(features: np.ndarray, starts: np.ndarray, grades: np.ndarray) -> SeverityModel:
     """The penalised maximum-likelihood model, by full-batch Adam steps."""
     top = max(int(grades.max(initial=0)), 1)
-    text = np.repeat(np.arange(len(grades)), np.diff(starts))
+    text = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(starts))
     telling = evidence(features, text, grades > 0) >= LEAST_EVIDENCE
     features, text = features[telling[features]], text[telling[features]]
     below = np.array([(grades < k).mean() for k in range(1, top + 1)]).clip(1e-3, 1 - 1e-3)
@@ -113,7 +113,7 @@ def fit(features: np.ndarray, starts: np.ndarray, grades: np.ndarray) -> Severit
 def grade_by_marks(features: np.ndarray, starts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Ordered grades from yes/no labels: 0 clean, 1 toxic, 2 toxic with more marking words than
     most toxic texts have."""
-    text = np.repeat(np.arange(len(toxic)), np.diff(starts))
+    text = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(starts))
     held = np.bincount(features, minlength=1 << FEATURE_BITS)
     share = np.bincount(features, toxic[text], 1 << FEATURE_BITS) / held.clip(1)
     marks = np.bincount(text, ((share >= MARK_SHARE) & (held >= MARK_DOCUMENTS))[features], len(toxic))
@@ -136,9 +136,9 @@ def train(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     rows = texts.mapInArrow(extract, "toxic int, features binary").toArrow()
     if not rows.num_rows:
         return SeverityModel(np.zeros(1 << FEATURE_BITS, np.float32), np.array([0.0, 1.0]) + 10)
-    packed = rows["features"].to_pylist()
-    starts = np.cumsum([0, *(len(x) // 4 for x in packed)])
-    found = np.frombuffer(b"".join(packed), np.int32)
+    packed = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["features"]]
+    starts = np.cumsum([0, *map(len, packed)])
+    found = np.concatenate(packed)
     return fit(found, starts, grade_by_marks(found, starts, rows["toxic"].to_numpy() > 0))
 
 
