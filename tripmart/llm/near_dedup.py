@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
 from tripmart.llm.hashing import scramble, shingle_set, text_chunks, word_hashes
+from tripmart.llm.repeats import repeat_map
 from tripmart.llm.tables import BROADCAST_IDS, read_table, with_ids, written
 
 SHINGLE_WORDS = 5
@@ -38,9 +39,6 @@ RANKED = 500_000
 # relative to sending one of their shingles.
 CHANCE_MEETING = 0.3
 COMPARING = 0.5
-# Largest filter of shared shingles that is sent to the workers; without it all shingles are joined.
-FILTER_BYTES = 256_000_000
-PART_SHINGLES = 2_000_000
 COMPARED_TOGETHER = 500
 TURNS = 2
 # Documents of a shingle beyond which their pairs are not listed; such documents meet in blocks.
@@ -131,37 +129,10 @@ def describe(docs: DataFrame) -> DataFrame:
 def shared_shingles(sets: DataFrame) -> DataFrame:
     """``shingle, doc_id, matches, size`` for the prefix shingles that several sets may hold.
 
-    Most prefix shingles occur once. A first pass over the shingles alone, one for each task that
-    has them, marks those that occur again in a bit map, and the rest are left out."""
+    Most prefix shingles occur once. A first pass over the shingles alone maps those that occur
+    again, and the rest are left out, unless the map would be too large."""
     total = sets.agg(F.sum(F.length("prefix"))).first()[0] or 0
-    parts = 1 + total // 8 // PART_SHINGLES
-    bits = 8 * -(-total // 8 // parts)
-    use = parts * bits // 8 <= FILTER_BYTES and total > 0
-    part = lambda x: ((x >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    place = lambda x: (scramble(x) % np.uint64(max(bits, 1))).astype(np.int64)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, counts = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64), return_counts=True)
-            cuts = np.searchsorted(part(found), np.arange(parts + 1))
-            # A shingle that occurs again in the batch is sent twice, which is enough to mark it.
-            rows = [(p, np.concatenate([found[a:b], found[a:b][counts[a:b] > 1]]).tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "shingles"])
-
-    def mark(rows: pd.DataFrame) -> pd.DataFrame:
-        marked = np.zeros(bits, bool)
-        found, counts = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint64), return_counts=True)
-        marked[place(found[counts > 1])] = True
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [np.packbits(marked, bitorder="little").tobytes()]})
-
-    again = None
-    if use:
-        maps = sets.select("prefix").mapInArrow(gather, "part long, shingles binary").groupBy("part").applyInPandas(mark, "part long, bits binary").toPandas()
-        table = np.zeros((parts, bits // 8), np.uint8)
-        for row in maps.itertuples():
-            table[row.part] = np.frombuffer(row.bits, np.uint8)
-        again = sets.sparkSession.sparkContext.broadcast(table)
+    again = repeat_map(sets.select("prefix"), total // 8)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,8 +140,7 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
             shingles = np.frombuffer(b"".join(prefixes), np.uint64)
             rows = np.repeat(np.arange(len(prefixes)), [len(x) // 8 for x in prefixes])
             if again is not None:
-                at = place(shingles)
-                keep = again.value[part(shingles), at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+                keep = again.value.holds(shingles)
                 shingles, rows = shingles[keep], rows[keep]
             columns = [pa.array(shingles.view(np.int64)), *(batch.column(i).take(pa.array(rows)) for i in range(3))]
             yield pa.RecordBatch.from_arrays(columns, ["shingle", "doc_id", "matches", "size"])
