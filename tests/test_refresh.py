@@ -130,8 +130,11 @@ def test_refresh_fails_naming_the_feed_without_pickup(spark):
         R.full_refresh(spark, data, scratch())
 
 
-def test_refresh_goes_on_without_an_unreadable_feed(spark):
-    data = _made_up_feeds(spark, scratch(), skip=("green",))
-    counts = {r.table_name: r.row_count for r in R.table_counts(R.full_refresh(spark, data, scratch())).collect()}
+def test_refresh_leaves_out_a_missing_feed_only_when_allowed(spark):
+    data, root = _made_up_feeds(spark, scratch(), skip=("green",)), scratch()
+    with pytest.raises(FileNotFoundError, match="green"):
+        R.full_refresh(spark, data, root)
+    assert R.RunStore(spark, root).latest_committed() is None
+    counts = {r.table_name: r.row_count for r in R.table_counts(R.full_refresh(spark, data, scratch(), allow_missing=True)).collect()}
     assert "raw_green" not in counts
     assert counts["raw_yellow"] == 1 and counts["trip_facts"] == 1 and counts["quality_audit"] == 4

@@ -118,3 +118,29 @@ def test_dedup_within_watermark_drops_near_copies(spark):
     got = [r.pickup_ts for r in jobs.read_fleet_outputs(spark, f"{out}/t", ("yellow",)).collect()]
     assert got.count(T(2023, 2, 1, 12, 30)) == 1
     assert T(2023, 2, 1, 13, 10) in got and T(2023, 2, 1, 10, 5) in got
+
+
+def test_dedup_keeps_later_files_after_a_trip_dated_years_ahead(spark):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="dedup-")
+    jan, feb, mar = (f"yellow_tripdata_2023-0{m}.parquet" for m in (1, 2, 3))
+    far = yellow_row(T(2098, 1, 1, 10, 0), T(2098, 1, 1, 10, 20), 9.0, 1.0, jan)
+    again = (T(2023, 1, 5, 8, 0), T(2023, 1, 5, 8, 20), 11.0, 1.0)
+    late = yellow_row(T(2023, 3, 1, 9, 0), T(2023, 3, 1, 9, 20), 12.0, 1.0, mar)
+    for name, rows in ((jan, [far, yellow_row(*again, jan)]), (feb, [yellow_row(*again, feb)]), (mar, [late])):
+        spark.createDataFrame(rows, FEED_SCHEMAS["yellow"]).coalesce(1).write.parquet(f"{landing}/yellow/{name}")
+    jobs.run_dedup_within_watermark(spark, landing, f"{out}/t", f"{out}/c", fleets=("yellow",))
+    got = sorted(r.pickup_ts for r in jobs.read_fleet_outputs(spark, f"{out}/t", ("yellow",)).collect())
+    assert got == [T(2023, 1, 5, 8, 0), T(2023, 3, 1, 9, 0), T(2098, 1, 1, 10, 0)]
+
+
+def test_event_time_does_not_follow_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    wall = T(2023, 3, 12, 2, 30)  # this time does not exist in New York
+    try:
+        for other in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            row = spark.sql("SELECT timestamp_ntz'2023-03-12 02:30:00' AS t")
+            back = row.select(jobs.wall_clock(jobs.event_time(row.t)).alias("t"), (jobs.event_time(row.t).cast("long") % 3600).alias("s")).first()
+            assert (back.t, back.s) == (wall, 1800)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -28,6 +28,7 @@ QUERIES: dict[str, Query] = {
     "rule_duration": layers.rule_duration,
     "monthly_report": reports.monthly_report,
     "hourly_report": reports.hourly_report,
+    "mart_head": reports.mart_head,
     # fleet and calendar analytics
     "fleet_monthly_summary": analytics.fleet_monthly_summary,
     "monthly_distance": analytics.monthly_distance,

@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from tripmart.sources.feeds import (
     period_rows,
     read_feed,
 )
-from tripmart.sources.storage import fresh_dir
+from tripmart.sources.storage import NOTHING_THERE, fresh_dir
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +42,18 @@ log = logging.getLogger(__name__)
 def load_raw_feeds(
     spark: SparkSession, data_dir: str, fleets: tuple[str, ...] = FLEETS
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Open each fleet's feed with its own schema. Unreadable feeds are reported and skipped;
-    the job fails only when no feed can be read."""
+    """Open each fleet's feed with its own schema. Missing feeds are reported and left out, unless
+    all are; a feed that is there but cannot be read is an error."""
     feeds: dict[str, DataFrame] = {}
     problems: dict[str, str] = {}
     for fleet in fleets:
         try:
             df = read_feed(spark, data_dir, fleet)
-            df.schema  # resolves the footer now, so a missing or corrupt table is caught here
+            df.schema  # resolves the footer now, so a missing table is noticed here
             feeds[fleet] = df
-        except Exception as exc:  # a feed that cannot be opened is skipped, not fatal
+        except AnalysisException as exc:
+            if exc.getCondition() not in NOTHING_THERE:
+                raise
             problems[fleet] = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
             log.warning("skipping feed %s: %s", fleet, problems[fleet])
     if not feeds:

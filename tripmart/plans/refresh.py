@@ -41,7 +41,7 @@ from tripmart.sources.feeds import (
     read_feed,
     time_columns,
 )
-from tripmart.sources.storage import RunStore, fresh_dir, new_run_id
+from tripmart.sources.storage import RunStore, fresh_dir, new_run_id, read_if_written
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +49,7 @@ CLEAN_SCHEMA = StructType(TRIP_SCHEMA.fields + [StructField("pickup_month", Inte
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # an absent or empty folder reads as missing
-        return False
+    return read_if_written(spark, path) is not None
 
 
 # ---------------------------------------------------------------- full refresh
@@ -66,11 +62,17 @@ def full_refresh(
     revenue_fleet: str = "yellow",
     passenger_month: int = 5,
     fleets: tuple[str, ...] = FLEETS,
+    allow_missing: bool = False,
 ) -> RunStore:
     """Run raw load, audit, clean table, facts and both marts, each written as a table of one
-    run, and publish the run. Each layer reads the previous layer's written table."""
+    run, and publish the run. Each layer reads the previous layer's written table.
+
+    A run without the feed of one of ``fleets`` is only published with ``allow_missing``."""
     store = RunStore(spark, root)
     raw = raw_layer(spark, data_dir, period, fleets)
+    missing = sorted(set(fleets) - set(raw))
+    if missing and not allow_missing:
+        raise FileNotFoundError(f"no feed of {', '.join(missing)} under {data_dir}")
     written_raw: dict[str, DataFrame] = {}
     for fleet, df in raw.items():
         store.write(f"raw_{fleet}", df)
@@ -95,9 +97,8 @@ def table_counts(store: RunStore, names: tuple[str, ...] = REFRESH_TABLES) -> Da
     run = store.latest_committed()
     parts = []
     for name in names:
-        try:
-            df = store.read(name, run)
-        except Exception:  # a feed that could not be read has no raw table
+        df = read_if_written(store.spark, store.table_path(name, run))
+        if df is None:  # a fleet without a feed has no raw table
             continue
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     return union_all(parts)

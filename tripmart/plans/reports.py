@@ -108,3 +108,21 @@ def ordered_head(mart: DataFrame, key: str, n: int) -> DataFrame:
     """The first ``n`` rows of a mart in key order, for previews (a mart holds at most one row
     per month or hour, so the sort is over a handful of rows)."""
     return mart.orderBy(key).limit(n)
+
+
+def mart_head(spark: SparkSession, data_dir: str, rows: int = 24) -> DataFrame:
+    """Both marts in reading order: ``mart, position, period, average, total_trips``."""
+    facts = trip_facts(spark, data_dir)
+    marts = (
+        ("monthly_revenue", revenue_by_month(facts.where("fleet = 'yellow'")), "pickup_month", "avg_total_amount"),
+        ("hourly_passengers", passengers_by_hour(facts.where("pickup_month = 5")), "pickup_hour", "avg_passenger_count"),
+    )
+    heads = []
+    for place, (name, mart, key, average) in enumerate(marts):
+        position = F.row_number().over(Window.partitionBy("mart").orderBy("period"))
+        head = ordered_head(mart, key, rows).select(
+            F.lit(place).alias("place"), F.lit(name).alias("mart"), F.col(key).cast("int").alias("period"), F.col(average).alias("average"), "total_trips"
+        )
+        heads.append(head.withColumn("position", position))
+    both = heads[0].unionByName(heads[1]).orderBy("place", "position")
+    return both.select("mart", "position", "period", "average", "total_trips")

@@ -78,7 +78,7 @@ def load_files(spark: SparkSession, paths: list[str], tag_file: bool = True) ->
     frames = []
     for schema_json, group in groups.items():
         schema = StructType.fromJson(json.loads(schema_json))
-        df = spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(*group)
+        df = spark.read.schema(schema).parquet(*group)
         if tag_file and SOURCE_FILE not in [c.lower() for c in df.columns]:
             df = df.withColumn(SOURCE_FILE, _file_label())
         frames.append(df)

@@ -16,16 +16,33 @@ import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there. Any other
+    failure is raised, so a table that cannot be read is never taken for an empty one."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() in NOTHING_THERE:
+            return None
+        raise
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints, from the session."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tripmart-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -68,9 +85,8 @@ class RunStore:
         record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/run_id={self.run_id}")
 
     def latest_committed(self) -> str | None:
-        try:
-            commits = self.spark.read.parquet(f"{self.root}/commits")
-        except Exception:
+        commits = read_if_written(self.spark, f"{self.root}/commits")
+        if commits is None:
             return None
         row = commits.agg(F.max("committed_run").alias("run")).first()
         return None if row is None else row["run"]

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.sources.storage import read_if_written
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -30,15 +32,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
     """All rows written so far under ``root`` (with their ``batch_id``), or None."""
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
-        df = reader.parquet(root)
-        df.schema
-        return df
-    except Exception:  # nothing written yet
-        return None
+    return read_if_written(spark, root, schema)
 
 
 def new_rows(

@@ -12,15 +12,17 @@ same definitions run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.functions.calendar import seconds_between
 from tripmart.functions.conform import CLEAN_COLUMNS, TRIP_COLUMNS, conform
 from tripmart.operators.quality import AUDIT_COLUMNS, RULES, fleet_frame, is_valid, reject_reason
 from tripmart.plans.layers import facts_from_clean, union_all, with_pickup_month
 from tripmart.plans.trips import endpoints
 from tripmart.sources.feeds import DEFAULT_PERIOD, FEED_SCHEMAS, FLEETS, SOURCE_FILE, Period, time_columns
+from tripmart.sources.storage import read_if_written
 from tripmart.streaming.exact import new_rows, read_batches, write_batch
 
 CLEAN_STORE_SCHEMA = (
@@ -74,9 +76,8 @@ def raw_ingest_report(spark: SparkSession, raw_root: str, fleets: tuple[str, ...
     """Rows per fleet and source file in the raw tables."""
     parts = []
     for fleet in fleets:
-        try:
-            df = spark.read.schema(FEED_SCHEMAS[fleet]).parquet(f"{raw_root}/raw_{fleet}")
-        except Exception:  # a fleet without landed files has no raw table
+        df = read_if_written(spark, f"{raw_root}/raw_{fleet}", FEED_SCHEMAS[fleet])
+        if df is None:  # a fleet without landed files has no raw table
             continue
         parts.append(
             df.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(fleet).alias("fleet"), SOURCE_FILE, "rows")
@@ -258,6 +259,19 @@ class ZoneWindowStream:
 
 # ---------------------------------------------------------------- watermarked operators
 
+EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def event_time(wall_clock: Column) -> Column:
+    """A wall-clock time as an instant at offset zero, whatever the session's time zone."""
+    return F.timestamp_seconds(seconds_between(F.expr(EPOCH), wall_clock))
+
+
+def wall_clock(instant: Column) -> Column:
+    """The wall-clock time that ``event_time`` turned into ``instant``."""
+    return F.expr(EPOCH) + F.make_dt_interval(secs=F.unix_micros(instant) / F.lit(1_000_000))
+
+
 def run_hourly_counts_watermark(
     spark: SparkSession,
     landing: str,
@@ -276,14 +290,14 @@ def run_hourly_counts_watermark(
     for fleet in fleets:
         s = file_stream(spark, landing, fleet)
         pu, do = time_columns(s, fleet)
-        rows = s.where(is_valid(F.col(pu), F.col(do), period)).select(F.col(pu).cast("timestamp").alias("event_ts"))
+        rows = s.where(is_valid(F.col(pu), F.col(do), period)).select(event_time(F.col(pu)).alias("event_ts"))
         counts = (
             rows.withWatermark("event_ts", delay)
             .groupBy(F.window("event_ts", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("trips"))
             .select(
                 F.lit(fleet).alias("fleet"),
-                F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
+                wall_clock(F.col("w.start")).alias("hour_start"),
                 "trips",
             )
         )
@@ -303,17 +317,18 @@ def run_dedup_within_watermark(
     landing: str,
     out: str,
     checkpoint_root: str,
-    delay: str = "2 hours",
+    delay: str = "45 days",
     fleets: tuple[str, ...] = FLEETS,
 ) -> None:
-    """Drop repeated trip records (equal in every column but the file) that arrive within
-    ``delay`` of each other in event time; state is evicted once the watermark passes, so
-    it stays bounded. Copies arriving later than that are kept as new rows."""
+    """Drop repeated trip records (equal in every column but the file) whose files are at most
+    ``delay`` apart, by default those of the same or the next month. Event time is the month of
+    the file, not the pickup, so a trip dated years ahead cannot make later files late. State is
+    evicted once the watermark passes; copies in still later files are kept as new rows."""
     queries = []
     for fleet in fleets:
         s = file_stream(spark, landing, fleet)
         pu, do = time_columns(s, fleet)
-        body = s.where(F.col(pu).isNotNull()).withColumn("event_ts", F.col(pu).cast("timestamp"))
+        body = s.where(F.col(pu).isNotNull()).withColumn("event_ts", F.to_timestamp(F.regexp_extract(SOURCE_FILE, r"(\d{4}-\d{2})\.parquet$", 1), "yyyy-MM"))
         key = [c for c in s.columns if c != SOURCE_FILE]
         deduped = body.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(key)
         trips = deduped.select(
@@ -335,10 +350,7 @@ def run_dedup_within_watermark(
 def read_fleet_outputs(spark: SparkSession, out: str, fleets: tuple[str, ...] = FLEETS) -> DataFrame:
     parts = []
     for fleet in fleets:
-        try:
-            df = spark.read.parquet(f"{out}/fleet_{fleet}")
-            df.schema
+        df = read_if_written(spark, f"{out}/fleet_{fleet}")
+        if df is not None:  # a fleet whose stream emitted nothing has no output yet
             parts.append(df)
-        except Exception:  # a fleet whose stream emitted nothing has no output yet
-            continue
     return union_all(parts)
