@@ -147,9 +147,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it. Rows that share an id take
     the copies of the first; rows without an id stay once."""
     copies = mix(docs).groupBy("doc_id").agg(F.min("copies").alias("copies")).where("doc_id IS NOT NULL")
-    joined = docs.join(written(copies, "copies"), "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
-    repeated = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return joined.withColumn("copies", repeated).select(*docs.columns)
+    # The space keeps this name apart from any column of the documents.
+    copies = written(copies.withColumnRenamed("copies", "mix copies"), "copies")
+    joined = docs.join(copies, "doc_id", "left")
+    repeated = F.explode(F.array_repeat(F.lit(0), F.coalesce("mix copies", F.lit(1)).cast("int")))
+    return joined.select(*docs.columns, repeated.alias("mix copies")).drop("mix copies")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
