@@ -109,7 +109,10 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
 def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
     """Sorted distinct hashes of the ``n``-word shingles of one text; a text of fewer words is
     one shingle, a text without words has none."""
-    return np.unique(ngram_hashes(words, min(n, len(words)))) if len(words) else np.empty(0, np.uint64)
+    if not len(words):
+        return np.empty(0, np.uint64)
+    shingles = np.sort(ngram_hashes(words, min(n, len(words))))
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:

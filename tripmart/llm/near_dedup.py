@@ -88,14 +88,15 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prefix(shingles: np.ndarray, ranked: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray]:
-    """The number of matches that a set asks for, and the prefix that goes with it."""
+    """The number of matches that a sorted set asks for, and the prefix that goes with it."""
     if not len(shingles):
         return 0, shingles
     frequency = np.zeros(len(shingles), np.int64)
     if len(ranked):
         at = np.searchsorted(ranked, shingles).clip(max=len(ranked) - 1)
         frequency = np.where(ranked[at] == shingles, counts[at], 0)
-    order = np.lexsort((shingles, frequency))
+    known = np.flatnonzero(frequency)
+    order = np.concatenate([np.flatnonzero(frequency == 0), known[np.argsort(frequency[known], kind="stable")]])
     meetings = np.cumsum(np.maximum(frequency[order], CHANCE_MEETING))
     overlap = least_overlap(len(shingles))
     best = None
@@ -177,18 +178,24 @@ def compare(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     centres = sizes.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("block"), F.col("a").alias("doc_id"))
     places = grouped.unionByName(centres)
 
-    def similar(rows: pd.DataFrame) -> pd.DataFrame:
-        centre = rows["doc_id"] == rows["a"]
-        first = np.frombuffer(rows["shingles"][centre].iloc[0], np.uint64)
-        others = rows[~centre]
-        keep = []
-        for packed in others["shingles"]:
-            second = np.frombuffer(packed, np.uint64)
-            both = len(np.intersect1d(first, second, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(first) + len(second) - both) > 0)
-        return others[np.array(keep, bool)][["a", "doc_id"]].rename(columns={"doc_id": "b"})
-
-    return written(_placed_sets(docs, places).groupBy("a", "block").applyInPandas(similar, "a long, b long"), "similar")
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.empty(0, np.uint64)
+        for batch in batches:
+            keep = []
+            for centre, packed in zip(batch.column(2), batch.column(3)):
+                second = np.frombuffer(packed.as_buffer(), np.uint64)
+                if centre.as_py():
+                    first = second
+                    keep.append(False)
+                else:
+                    both = len(np.intersect1d(first, second, assume_unique=True))
+                    keep.append(100 * both >= PERCENT * (len(first) + len(second) - both) > 0)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    # Each block begins with its centre, so that one set is held at a time.
+    rows = _placed_sets(docs, places).select("a", F.col("doc_id").alias("b"), (F.col("doc_id") == F.col("a")).alias("centre"), "shingles", "block")
+    rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", F.desc("centre")).drop("block")
+    return written(rows.mapInArrow(similar, "a long, b long"), "similar")
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
