@@ -6,8 +6,10 @@ far into both, within the first ``PERIOD`` bytes. So the samples are ranked firs
 ``LENGTH - PERIOD + 1`` bytes that follow them; a suffix near no sample that occurs again cannot
 repeat and is left out. The others go to buckets of bounded size, each sorted on its own.
 
-Suffixes are sorted by a 64-bit fingerprint of their first ``LENGTH`` bytes, which brings equal ones
-together as the alphabetical order would, without moving text.
+A suffix belongs to the bucket of the least rank within its first ``LENGTH`` bytes. Equal strings share
+it, and so do most neighbours, which travel together as one piece of text. Pieces that are alike within a
+task are settled there, and one of them goes on. Suffixes are sorted by a 64-bit fingerprint of their first
+``LENGTH`` bytes, which brings equal ones together as the alphabetical order would.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.hashing import text_chunks, window_hashes
+from tripmart.llm.hashing import scramble, text_chunks, window_hashes
 from tripmart.llm.repeats import part_of, repeat_map
 from tripmart.llm.tables import BROADCAST_IDS, read_table, written
 
@@ -30,8 +33,10 @@ LENGTH = 200
 PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 TIE = LENGTH - PERIOD + 1
-BUCKET_BYTES = 4_000_000
-HELD_SUFFIXES = 1_000_000
+BUCKET_BYTES = 1_000_000
+# Text and settled pieces that a task holds before it sends them on.
+HELD_BYTES = 16_000_000
+HELD_SETTLED = 100_000
 
 _covered = np.isin(np.arange(PERIOD), COVER)
 
@@ -42,75 +47,96 @@ def _texts(column: pa.Array) -> Iterator[np.ndarray]:
             yield data[start:end]
 
 
-def _samples(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sampled positions of a text and the ranks of the bytes that follow them."""
-    ranks = window_hashes(data, TIE) if len(data) >= LENGTH else np.empty(0, np.uint64)
-    at = np.flatnonzero(np.resize(_covered, len(ranks)))
-    return at, ranks[at]
+def _sampled(ranks: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.resize(_covered, len(ranks)))
 
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """``doc_id, starts``: where strings of ``LENGTH`` bytes begin that also begin elsewhere, packed as
-    32-bit numbers in any order, some more than once, over several rows."""
+def _least_ranks(ranks: np.ndarray) -> np.ndarray:
+    """The least of each ``PERIOD`` successive ranks."""
+    width = 1
+    while 2 * width <= PERIOD:
+        ranks, width = np.minimum(ranks[:-width], ranks[width:]), 2 * width
+    rest = PERIOD - width
+    return np.minimum(ranks[:-rest], ranks[rest:]) if rest else ranks
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """``doc_id, begin, end``: bytes covered by strings of ``LENGTH`` bytes that also begin elsewhere.
+    Ranges of one document may touch or overlap."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
 
+    def sampled(text: np.ndarray) -> bytes:
+        ranks = window_hashes(text, TIE) if len(text) >= LENGTH else np.empty(0, np.uint64)
+        return ranks[_sampled(ranks)].tobytes()
+
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([_samples(text)[1].tobytes() for text in _texts(batch.column(0))], pa.binary())], ["ranks"])
+            yield pa.RecordBatch.from_arrays([pa.array([sampled(text) for text in _texts(batch.column(0))], pa.binary())], ["ranks"])
 
     again = repeat_map(docs.select("text").mapInArrow(rank, "ranks binary"), total * len(COVER) // PERIOD)
 
-    def packed(held: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        prints, starts = (np.concatenate([x[i] for x in held]) for i in (1, 2))
-        ids = np.repeat(np.array([x[0] for x in held], np.int64), [len(x[1]) for x in held])
-        found, first, where, counts = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
-        # Strings that repeat within the task are settled here; one of them goes on, twice, to tell the others.
-        settled = counts[where] > 1
-        by = np.concatenate([first, first[counts > 1]])
-        by = by[np.argsort(prints[by], kind="stable")]
-        cuts = np.searchsorted(part_of(prints[by], buckets), np.arange(buckets + 1))
-        rows = [(b, prints[by[a:z]].tobytes(), ids[by[a:z]].tobytes(), starts[by[a:z]].tobytes()) for b, (a, z) in enumerate(zip(cuts, cuts[1:])) if a < z]
-        ids, starts = ids[settled], starts[settled]
-        cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1, append=ids[-1:] + 1)) if len(ids) else []
-        rows += [(-1 - a % buckets, b"", ids[a : a + 1].tobytes(), starts[a:z].tobytes()) for a, z in zip(cuts, cuts[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))], ["bucket", "prints", "ids", "starts"])
+    def sent(held: dict[bytes, list], settled: list[tuple]) -> pa.RecordBatch:
+        places = part_of(scramble(np.array([x[0] for x in held.values()], np.uint64)), buckets).tolist()
+        rows = [(place, text, doc, at, len(text), several) for place, (text, (_, doc, at, several)) in zip(places, held.items())]
+        rows += [(-1 - i % buckets, None, doc, at, size, True) for i, (doc, at, size) in enumerate(settled)]
+        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "piece", "doc_id", "begin", "size", "several"])
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, settled, size = {}, [], 0
         for batch in batches:
             for doc, data in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
                 if len(data) < LENGTH:
                     continue
-                at, ranks = _samples(data)
+                ranks = window_hashes(data, TIE)
+                at = _sampled(ranks)
                 near = np.zeros(len(data) + 1, np.int64)
-                hits = at[again.value.holds(ranks)] if again is not None else at
+                hits = at[again.value.holds(ranks[at])] if again is not None else at
                 np.add.at(near, np.maximum(hits - PERIOD + 1, 0), 1)
                 np.add.at(near, hits + 1, -1)
                 starts = np.flatnonzero(np.cumsum(near)[: len(data) - LENGTH + 1] > 0)
-                if len(starts):
-                    held.append((doc, window_hashes(data, LENGTH)[starts], starts.astype(np.int32)))
-                    size += len(starts)
-                if size >= HELD_SUFFIXES:
-                    yield from packed(held)
-                    held, size = [], 0
+                if not len(starts):
+                    continue
+                least = _least_ranks(ranks)[starts]
+                cuts = np.flatnonzero((np.diff(starts) > 1) | (least[1:] != least[:-1])) + 1
+                firsts, lasts = np.append(0, cuts), np.append(cuts, len(starts)) - 1
+                text = data.tobytes()
+                for rank, begin, end in zip(least[firsts].tolist(), starts[firsts].tolist(), (starts[lasts] + LENGTH).tolist()):
+                    piece = text[begin:end]
+                    if piece in held:
+                        held[piece][3] = True
+                        settled.append((doc, begin, end - begin))
+                    else:
+                        held[piece] = [rank, doc, begin, False]
+                        size += len(piece)
+                if size >= HELD_BYTES or len(settled) >= HELD_SETTLED:
+                    yield sent(held, settled)
+                    held, settled, size = {}, [], 0
         if held:
-            yield from packed(held)
+            yield sent(held, settled)
 
     def sort_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         if rows["bucket"].iloc[0] < 0:
-            return pd.DataFrame({"doc_id": np.frombuffer(b"".join(rows["ids"]), np.int64), "starts": rows["starts"].to_numpy()})
-        prints, ids, starts = (np.frombuffer(b"".join(rows[c]), k) for c, k in (("prints", np.uint64), ("ids", np.int64), ("starts", np.int32)))
+            return pd.DataFrame({"doc_id": rows["doc_id"], "begin": rows["begin"], "end": rows["begin"] + rows["size"]})
+        sizes = rows["size"].to_numpy(np.int64)
+        counts = sizes - LENGTH + 1
+        owner = np.repeat(np.arange(len(rows)), counts)
+        within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        prints = window_hashes(np.frombuffer(b"".join(rows["piece"]), np.uint8), LENGTH)[np.repeat(np.cumsum(sizes) - sizes, counts) + within]
         order = np.argsort(prints)
         same = prints[order][1:] == prints[order][:-1]
-        order = order[np.append(same, False) | np.insert(same, 0, False)]
-        order = order[np.argsort(ids[order], kind="stable")]
-        ids, starts = ids[order], starts[order]
-        cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1, append=ids[-1:] + 1)) if len(ids) else np.zeros(1, int)
-        return pd.DataFrame({"doc_id": ids[cuts[:-1]], "starts": [starts[a:z].tobytes() for a, z in zip(cuts, cuts[1:])]})
+        repeated = rows["several"].to_numpy(bool)[owner]
+        repeated[order[np.append(same, False) | np.insert(same, 0, False)]] = True
+        owner, within = owner[repeated], within[repeated]
+        cuts = np.flatnonzero((np.diff(within) != 1) | (np.diff(owner) != 0)) + 1
+        firsts, lasts = np.append(0, cuts)[: len(owner)], (np.append(cuts, len(owner)) - 1)[: len(owner)]
+        begin = rows["begin"].to_numpy(np.int64)[owner[firsts]]
+        return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[owner[firsts]], "begin": begin + within[firsts], "end": begin + within[lasts] + LENGTH})
 
-    sent = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(suffixes, "bucket long, prints binary, ids binary, starts binary")
-    return sent.groupBy("bucket").applyInPandas(sort_bucket, "doc_id long, starts binary")
+    kinds = "bucket long, piece binary, doc_id long, begin int, size int, several boolean"
+    pieces = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(suffixes, kinds)
+    return pieces.groupBy("bucket").applyInPandas(sort_bucket, "doc_id long, begin int, end int")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -120,14 +146,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = []
-            for pieces in batch.column(1).to_pylist():
-                starts = np.unique(np.frombuffer(b"".join(pieces), np.int32))
-                breaks = np.flatnonzero(np.diff(starts) > LENGTH)
-                spans.append(np.stack([starts[np.append(0, breaks + 1)], starts[np.append(breaks, -1)] + LENGTH], 1).astype(np.int32).tobytes())
+            for ranges in batch.column(1):
+                begin, end = (pc.struct_field(ranges.values, i).to_numpy(zero_copy_only=False) for i in (0, 1))
+                order = np.argsort(begin, kind="stable")
+                begin, end = begin[order], np.maximum.accumulate(end[order])
+                breaks = np.flatnonzero(begin[1:] > end[:-1])
+                spans.append(np.stack([begin[np.append(0, breaks + 1)], end[np.append(breaks, -1)]], 1).astype(np.int32).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.binary())], ["doc_id", "spans"])
 
-    pieces = repeated_starts(docs).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    return written(pieces.mapInArrow(merge, "doc_id long, spans binary"), "spans")
+    ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    return written(ranges.mapInArrow(merge, "doc_id long, spans binary"), "spans")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
