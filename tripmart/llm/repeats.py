@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,9 +38,15 @@ class RepeatMap:
         return self.bits[part_of(keys, len(self.bits)), at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
 
 
-def repeat_map(keys: DataFrame, total: int) -> Broadcast | None:
-    """The map of about ``total`` keys from the packed keys in the binary column of ``keys``, or
-    None when it would be larger than ``MAP_BYTES``. Every task sends a key at most twice."""
+def _binaries(column: pa.Array) -> Iterator[bytes]:
+    return (value.as_py() for value in column)
+
+
+def repeat_map(rows: DataFrame, total: int, packed_keys: Callable[[pa.Array], Iterable[bytes]] = _binaries) -> Broadcast | None:
+    """The map of about ``total`` keys, or None when it would be larger than ``MAP_BYTES``.
+
+    ``packed_keys`` makes the keys from the one column of ``rows``; without it, the column holds
+    them. A task sends a key at most twice for each ``HELD_KEYS`` it reads."""
     parts = 1 + total // PART_KEYS
     size = 8 * -(-max(total, 1) // parts)
     if parts * size // 8 > MAP_BYTES:
@@ -55,23 +61,23 @@ def repeat_map(keys: DataFrame, total: int) -> Broadcast | None:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for row in batch.column(0):
-                held.append(row.as_py())
-                size += len(held[-1])
+            for keys in packed_keys(batch.column(0)):
+                held.append(keys)
+                size += len(keys)
                 if size > 8 * HELD_KEYS:
                     yield packed(held)
                     held, size = [], 0
         if held:
             yield packed(held)
 
-    def mark(rows: pd.DataFrame) -> pd.DataFrame:
+    def mark(part: pd.DataFrame) -> pd.DataFrame:
         marked = np.zeros(size, bool)
-        found, counts = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint64), return_counts=True)
+        found, counts = np.unique(np.frombuffer(b"".join(part["keys"]), np.uint64), return_counts=True)
         marked[RepeatMap.place(found[counts > 1], size)] = True
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [np.packbits(marked, bitorder="little").tobytes()]})
+        return pd.DataFrame({"part": part["part"].iloc[:1], "bits": [np.packbits(marked, bitorder="little").tobytes()]})
 
-    maps = keys.mapInArrow(gather, "part long, keys binary").groupBy("part").applyInPandas(mark, "part long, bits binary").toPandas()
+    maps = rows.mapInArrow(gather, "part long, keys binary").groupBy("part").applyInPandas(mark, "part long, bits binary").toPandas()
     table = np.zeros((parts, size // 8), np.uint8)
     for row in maps.itertuples():
         table[row.part] = np.frombuffer(row.bits, np.uint8)
-    return keys.sparkSession.sparkContext.broadcast(RepeatMap(table))
+    return rows.sparkSession.sparkContext.broadcast(RepeatMap(table))

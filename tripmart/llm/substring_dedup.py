@@ -66,15 +66,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
 
-    def sampled(text: np.ndarray) -> bytes:
-        ranks = window_hashes(text, TIE) if len(text) >= LENGTH else np.empty(0, np.uint64)
-        return ranks[_sampled(ranks)].tobytes()
+    def sampled(column: pa.Array) -> Iterator[bytes]:
+        for text in _texts(column):
+            ranks = window_hashes(text, TIE) if len(text) >= LENGTH else np.empty(0, np.uint64)
+            yield ranks[_sampled(ranks)].tobytes()
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([sampled(text) for text in _texts(batch.column(0))], pa.binary())], ["ranks"])
-
-    again = repeat_map(docs.select("text").mapInArrow(rank, "ranks binary"), total * len(COVER) // PERIOD)
+    again = repeat_map(docs.select("text"), total * len(COVER) // PERIOD, sampled)
 
     def sent(held: dict[bytes, list], settled: list[tuple]) -> pa.RecordBatch:
         places = part_of(scramble(np.array([x[0] for x in held.values()], np.uint64)), buckets).tolist()
