@@ -144,7 +144,7 @@ def test_packing_round_trip(docs, empty):
 def test_word_ids_equal_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     tokenizer, words = Tokenizer.from_file(path), packing.WordIds(path)
-    for text in ["Hello, World!! it's 'sun' don't a.b,c ÄÖ", "x y\x1cz ΑΣ. ΑΣ", "a<|endoftext|>b", "...a...b's-x 12ab3 c_d", "a ́b ≠"]:
+    for text in ["Hello, World!! it's 'sun' don't a.b,c ÄÖ", "x y\x1cz ΑΣ. ΑΣ", "a<|endoftext|>b", "...a...b's-x 12ab3 c_d", "a ́b ≠", "École élève, ÀB ×é÷ naïve's ÿß.ß ñ́ é!!é"]:
         assert words.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 

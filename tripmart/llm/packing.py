@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tripmart.llm.tables import read_table, written
 
@@ -31,7 +33,8 @@ END = np.array([1], "<u4").tobytes()
 LEAST_OWED = 16
 TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
-LETTERS_THEN_MARKS = re.compile(rb"([A-Za-z]+)([^A-Za-z0-9'\x80-\xff]*)")
+# Letters of English and Western European words (the accented ones in lower case), then ASCII marks.
+LETTERS_THEN_MARKS = re.compile(rb"((?:[A-Za-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([^A-Za-z0-9'\x80-\xff]*)")
 
 
 class WordIds:
@@ -42,20 +45,26 @@ class WordIds:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # Lower-case letters need no normalising and no splitting, which take much of the time.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.seen: dict[bytes, bytes] = {}
 
+    def _add(self, tokenizer: Tokenizer, words: set[bytes]) -> None:
+        new = list(words.difference(self.seen))
+        for word, code in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            self.seen[word] = array("I", code.ids).tobytes()
+
     def _learn(self, words: set[bytes]) -> None:
         split = {w: (m[1].lower(), m[2]) for w in words if (m := LETTERS_THEN_MARKS.fullmatch(w))}
-        plain = {w for w in words if w not in split} | {p for parts in split.values() for p in parts}
-        new = [w for w in plain if w not in self.seen]
-        for word, code in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.seen[word] = np.array(code.ids, "<u4").tobytes()
+        self._add(self.letters, {letters for letters, _ in split.values()})
+        self._add(self.tokenizer, words.difference(split).union(marks for _, marks in split.values()))
         for word, (letters, marks) in split.items():
             self.seen[word] = self.seen[letters] + self.seen[marks]
 
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
-        if new := {w for w in words if w not in self.seen}:
+        if new := set(words).difference(self.seen):
             if len(self.seen) > CACHED_WORDS:
                 self.seen.clear()
                 new = set(words)
