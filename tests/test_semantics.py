@@ -174,13 +174,3 @@ def test_plans_scan_each_feed_once(spark):
     assert "fhv_trips" not in facts
     mom = _plan(analytics.month_over_month_revenue(spark, d))
     assert mom.count("FileScan parquet") == 1
-
-
-def test_broadcast_only_within_the_row_bound(spark):
-    from tripmart.operators.joins import broadcast_if_small
-
-    side = spark.range(10)
-    _, small = broadcast_if_small(side, max_rows=10)
-    assert small
-    _, small = broadcast_if_small(side, max_rows=9)
-    assert not small

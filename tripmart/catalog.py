@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans import analytics, feed_checks, graphs, layers, models, refresh, reports, zones
+from tripmart.plans import analytics, feed_checks, graphs, layers, models, refresh, reports, routes, zones
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -62,6 +62,7 @@ QUERIES: dict[str, Query] = {
     "borough_flow_matrix": zones.borough_flow_matrix,
     "airport_trip_share": zones.airport_trip_share,
     "top_routes_monthly": zones.top_routes_monthly,
+    "route_fare_comparison": routes.route_fare_comparison,
     "approx_heavy_routes": zones.approx_heavy_routes,
     "approx_distinct_routes": zones.approx_distinct_routes,
     "zone_id_quality": zones.zone_id_quality,
@@ -86,6 +87,7 @@ QUERIES: dict[str, Query] = {
     "fare_amount_model": models.fare_amount_model,
     "trip_duration_model": models.trip_duration_model,
     "zone_hour_demand_forecast": models.zone_hour_demand_forecast,
+    "zone_hour_demand_forecast_intervals": models.zone_hour_demand_forecast_intervals,
     "zone_profile_clusters": models.zone_profile_clusters,
     "trip_anomaly_scores": models.trip_anomaly_scores,
 }

@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame, group: str, src: str, dst: str, max_i
 
     Returns ``group, node, component`` where ``component`` is the smallest node id of the
     component. Each round every node takes the smallest label among itself and its
-    neighbours; it stops when a round changes no label (at most the graph's diameter)."""
+    neighbours; it stops when a round changes no label (at most the graph's diameter), and
+    fails when ``max_iter`` rounds do not suffice."""
     spark = edges.sparkSession
     work_root(spark)
     both = (
@@ -46,6 +47,8 @@ def connected_components(edges: DataFrame, group: str, src: str, dst: str, max_i
         labels = updated.select("g", "node", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_iter} rounds")
     return labels.select(F.col("g").alias(group), F.col("node"), F.col("label").alias("component"))
 
 
@@ -66,7 +69,8 @@ def pagerank(
     x = (1 - d) / N + d * sum_u x(u) w(u, v) / W(u), in which dangling mass simply leaks; so
     x is iterated with one join and one aggregation per step and no global value, and r is x
     divided by its total at the end. ``batch`` steps are chained in one plan before a
-    checkpoint and a convergence check (largest change below ``tol``)."""
+    checkpoint and a convergence check (largest change below ``tol``); without convergence in
+    ``max_iter`` steps it fails."""
     spark = edges.sparkSession
     work_root(spark)
     e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).alias("w")).checkpoint()
@@ -92,7 +96,9 @@ def pagerank(
         change = cur.join(prev.withColumnRenamed("x", "x0"), "node").agg(F.max(F.abs(F.col("x") - F.col("x0"))))
         delta = change.first()[0]
         x = cur
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {done} steps")
     total = x.agg(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))

@@ -23,7 +23,6 @@ from tripmart.functions.calendar import (
     round2,
     seconds_between,
 )
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.quality import fleet_frame
 from tripmart.plans.layers import clean_rows, fleet_facts, revenue_by_month, trip_facts, union_all, with_pickup_month
 from tripmart.plans.trips import optional, valid_feed, valid_trips, with_measures
@@ -175,7 +174,6 @@ def amount_outliers(spark: SparkSession, data_dir: str, threshold: float = 4.0,
     stats = facts.groupBy("pickup_month").agg(
         F.avg("total_amount").alias("month_mean"), F.stddev_pop("total_amount").alias("month_stddev")
     )
-    stats, _ = broadcast_if_small(stats)
     joined = facts.join(stats, "pickup_month")
     z = (F.col("total_amount") - F.col("month_mean")) / F.col("month_stddev")
     scored = joined.where(F.col("month_stddev") > 0).withColumn("z_score", z)
