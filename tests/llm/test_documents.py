@@ -110,6 +110,21 @@ def test_repeated_substrings(docs, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_a_passage_of_many_documents_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 50_000)
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, edge = letters(320), letters(40)
+    data = {i: letters(200) + (edge if i % 500 == 0 else "") + passage + letters(200) for i in range(1500)}
+    docs = spark.createDataFrame(list(data.items()), "doc_id long, text string").repartition(6)
+    buckets = substring_dedup.suffix_buckets(docs).groupBy("kind", "bucket").agg(F.sum(F.length("piece")).alias("size"))
+    assert buckets.agg(F.max("size")).first()[0] < 2 * 50_000
+    seen = Counter(t[k : k + 200] for t in data.values() for k in range(len(t) - 199))
+    for i, row in by_id(substring_dedup.remove_repeats(docs)).items():
+        gone = {k + j for k in range(len(data[i]) - 199) if seen[data[i][k : k + 200]] > 1 for j in range(200)}
+        assert bytes(row.kept_text).decode() == "".join(c for k, c in enumerate(data[i]) if k not in gone)
+
+
 def test_mix_reaches_targets(docs, empty):
     rows = by_id(mixing.mix(docs))
     sizes = {i: len(t.split()) for i, t in texts().items()}

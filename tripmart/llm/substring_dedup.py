@@ -10,22 +10,28 @@ A suffix belongs to the bucket of the least rank within its first ``LENGTH`` byt
 it, and so do most neighbours, which travel together as one piece of text. Pieces that are alike within a
 task are settled there, and one of them goes on. Suffixes are sorted by a 64-bit fingerprint of their first
 ``LENGTH`` bytes, which brings equal ones together as the alphabetical order would.
+
+A passage that many documents share has the same least rank in all of them, while the text around it differs.
+Ranks whose pieces would overfill a bucket are found in a sample of the text beforehand. Their suffixes are
+spread by fingerprint instead, and a task sends one that it meets several times only once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.hashing import scramble, text_chunks, window_hashes
-from tripmart.llm.repeats import part_of, repeat_map
+from tripmart.llm.repeats import RepeatMap, part_of, repeat_map
 from tripmart.llm.tables import BROADCAST_IDS, read_table, written
 
 LENGTH = 200
@@ -37,6 +43,14 @@ BUCKET_BYTES = 1_000_000
 # Text and settled pieces that a task holds before it sends them on.
 HELD_BYTES = 16_000_000
 HELD_SETTLED = 100_000
+# One in so many blocks of text is searched for crowded ranks. Blocks begin where the cover does.
+SAMPLED_BLOCKS = 16
+BLOCK_BYTES = 32 * PERIOD
+# A suffix by its fingerprint; ``begin`` is -1 where its task has settled all places of it.
+PRINT = np.dtype([("print", "<u8"), ("doc_id", "<i8"), ("begin", "<i4")])
+
+# Kinds of rows in buckets.
+TEXT, SETTLED, PRINTS = range(3)
 
 _covered = np.isin(np.arange(PERIOD), COVER)
 
@@ -60,9 +74,57 @@ def _least_ranks(ranks: np.ndarray) -> np.ndarray:
     return np.minimum(ranks[:-rest], ranks[rest:]) if rest else ranks
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``doc_id, begin, end``: bytes covered by strings of ``LENGTH`` bytes that also begin elsewhere.
-    Ranges of one document may touch or overlap."""
+def _runs(data: np.ndarray, again: RepeatMap | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of successive suffixes near a repeated sample that share their least rank: that rank, where the
+    first suffix begins and the last one ends, and a hash of the run's two ends."""
+    ranks = window_hashes(data, TIE)
+    at = _sampled(ranks)
+    near = np.zeros(len(data) + 1, np.int64)
+    hits = at[again.holds(ranks[at])] if again is not None else at
+    np.add.at(near, np.maximum(hits - PERIOD + 1, 0), 1)
+    np.add.at(near, hits + 1, -1)
+    starts = np.flatnonzero(np.cumsum(near)[: max(len(data) - LENGTH + 1, 0)] > 0)
+    if not len(starts):
+        return np.empty(0, np.uint64), starts, starts, np.empty(0, np.uint64)
+    least = _least_ranks(ranks)[starts]
+    cuts = np.flatnonzero((np.diff(starts) > 1) | (least[1:] != least[:-1])) + 1
+    firsts, lasts = np.append(0, cuts), np.append(cuts, len(starts)) - 1
+    begins, ends = starts[firsts], starts[lasts] + LENGTH
+    return least[firsts], begins, ends, ranks[begins] ^ scramble(ranks[ends - TIE])
+
+
+def _joined(docs: np.ndarray, begins: np.ndarray) -> list[tuple[int, int, int]]:
+    """``(doc_id, begin, size)`` of the runs of successive suffixes, given in order."""
+    cuts = np.flatnonzero((np.diff(begins) != 1) | (np.diff(docs) != 0)) + 1
+    firsts, lasts = np.append(0, cuts)[: len(docs)], (np.append(cuts, len(docs)) - 1)[: len(docs)]
+    return list(zip(docs[firsts].tolist(), begins[firsts].tolist(), (begins[lasts] - begins[firsts] + LENGTH).tolist()))
+
+
+def crowded_ranks(docs: DataFrame, again: Broadcast | None) -> tuple[np.ndarray, int]:
+    """The ranks whose different pieces take more than about ``BUCKET_BYTES``, and about how many suffixes
+    these pieces hold."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = random.Random(TaskContext.get().partitionId())
+        for batch in batches:
+            found = [(np.empty(0, np.uint64),) * 4]
+            for data in _texts(batch.column(0)):
+                for at in range(0, len(data) - LENGTH + 1, BLOCK_BYTES):
+                    if chance.random() * SAMPLED_BLOCKS < 1:
+                        found.append(_runs(data[at : at + BLOCK_BYTES + LENGTH - 1], again and again.value))
+            ranks, begins, ends, edges = (np.concatenate(x) for x in zip(*found))
+            columns = [ranks.view(np.int64), edges.view(np.int64), (ends - begins).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "edges", "size"])
+
+    pieces = docs.select("text").mapInArrow(weigh, "rank long, edges long, size long").groupBy("rank", "edges").agg(F.max("size").alias("size"))
+    crowded = pieces.groupBy("rank").agg(F.sum("size").alias("size"), F.sum(F.col("size") - LENGTH + 1).alias("suffixes"))
+    crowded = crowded.where(F.col("size") * SAMPLED_BLOCKS > BUCKET_BYTES).toPandas()
+    return crowded["rank"].to_numpy(np.int64).view(np.uint64), int(crowded["suffixes"].sum()) * SAMPLED_BLOCKS
+
+
+def suffix_buckets(docs: DataFrame) -> DataFrame:
+    """``kind, bucket, piece, doc_id, begin, size, several``: all suffixes that may repeat, as pieces of text or
+    packed fingerprints; equal ones share a bucket. Ranges known to repeat are there as settled."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
 
@@ -73,33 +135,46 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     again = repeat_map(docs.select("text"), total * len(COVER) // PERIOD, sampled)
 
-    def sent(held: dict[bytes, list], settled: list[tuple]) -> pa.RecordBatch:
+    ranks, count = crowded_ranks(docs.where("doc_id IS NOT NULL"), again)
+    crowded, print_buckets = docs.sparkSession.sparkContext.broadcast(ranks), 1 + count * PRINT.itemsize // BUCKET_BYTES
+
+    def sent(held: dict[bytes, list], settled: list[tuple], prints: list[np.ndarray]) -> pa.RecordBatch:
         places = part_of(scramble(np.array([x[0] for x in held.values()], np.uint64)), buckets).tolist()
-        rows = [(place, text, doc, at, len(text), several) for place, (text, (_, doc, at, several)) in zip(places, held.items())]
-        rows += [(-1 - i % buckets, None, doc, at, size, True) for i, (doc, at, size) in enumerate(settled)]
-        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["bucket", "piece", "doc_id", "begin", "size", "several"])
+        rows = [(TEXT, place, text, doc, at, len(text), several) for place, (text, (_, doc, at, several)) in zip(places, held.items())]
+        if prints:
+            suffixes = np.concatenate(prints)
+            _, first, which, counts = np.unique(suffixes["print"], return_index=True, return_inverse=True, return_counts=True)
+            several = counts[which] > 1
+            settled = settled + _joined(suffixes["doc_id"][several], suffixes["begin"][several])
+            suffixes["begin"][several] = -1
+            suffixes = suffixes[first]
+            # In order of fingerprints, and so of buckets.
+            places = part_of(suffixes["print"], print_buckets)
+            cuts = np.flatnonzero(np.diff(places, prepend=-1))
+            for start, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(places)]):
+                rows.append((PRINTS, int(places[start]), suffixes[start:end].tobytes(), None, None, None, None))
+        rows += [(SETTLED, i % buckets, None, doc, at, size, True) for i, (doc, at, size) in enumerate(settled)]
+        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.bool_())
+        names = ["kind", "bucket", "piece", "doc_id", "begin", "size", "several"]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, settled, size = {}, [], 0
+        held, settled, prints, size = {}, [], [], 0
         for batch in batches:
             for doc, data in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
                 if len(data) < LENGTH:
                     continue
-                ranks = window_hashes(data, TIE)
-                at = _sampled(ranks)
-                near = np.zeros(len(data) + 1, np.int64)
-                hits = at[again.value.holds(ranks[at])] if again is not None else at
-                np.add.at(near, np.maximum(hits - PERIOD + 1, 0), 1)
-                np.add.at(near, hits + 1, -1)
-                starts = np.flatnonzero(np.cumsum(near)[: len(data) - LENGTH + 1] > 0)
-                if not len(starts):
-                    continue
-                least = _least_ranks(ranks)[starts]
-                cuts = np.flatnonzero((np.diff(starts) > 1) | (least[1:] != least[:-1])) + 1
-                firsts, lasts = np.append(0, cuts), np.append(cuts, len(starts)) - 1
+                ranks, begins, ends, _ = _runs(data, again and again.value)
+                spread = np.isin(ranks, crowded.value) if len(crowded.value) else np.zeros(len(ranks), bool)
+                if spread.any():
+                    counts = (ends - begins)[spread] - LENGTH + 1
+                    at = np.repeat(begins[spread] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    found = np.empty(len(at), PRINT)
+                    found["print"], found["doc_id"], found["begin"] = window_hashes(data, LENGTH)[at], doc, at
+                    prints.append(found)
+                    size += found.nbytes
                 text = data.tobytes()
-                for rank, begin, end in zip(least[firsts].tolist(), starts[firsts].tolist(), (starts[lasts] + LENGTH).tolist()):
+                for rank, begin, end in zip(*(x[~spread].tolist() for x in (ranks, begins, ends))):
                     piece = text[begin:end]
                     if piece in held:
                         held[piece][3] = True
@@ -108,14 +183,27 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                         held[piece] = [rank, doc, begin, False]
                         size += len(piece)
                 if size >= HELD_BYTES or len(settled) >= HELD_SETTLED:
-                    yield sent(held, settled)
-                    held, settled, size = {}, [], 0
-        if held:
-            yield sent(held, settled)
+                    yield sent(held, settled, prints)
+                    held, settled, prints, size = {}, [], [], 0
+        if held or prints:
+            yield sent(held, settled, prints)
+
+    kinds = "kind int, bucket long, piece binary, doc_id long, begin int, size int, several boolean"
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(suffixes, kinds)
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """``doc_id, begin, end``: bytes covered by strings of ``LENGTH`` bytes that also begin elsewhere.
+    Ranges of one document may touch or overlap."""
 
     def sort_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        if rows["bucket"].iloc[0] < 0:
+        if rows["kind"].iloc[0] == SETTLED:
             return pd.DataFrame({"doc_id": rows["doc_id"], "begin": rows["begin"], "end": rows["begin"] + rows["size"]})
+        if rows["kind"].iloc[0] == PRINTS:
+            found = np.frombuffer(b"".join(rows["piece"]), PRINT)
+            _, which, counts = np.unique(found["print"], return_inverse=True, return_counts=True)
+            found = found[(counts[which] > 1) & (found["begin"] >= 0)]
+            return pd.DataFrame({"doc_id": found["doc_id"], "begin": found["begin"], "end": found["begin"] + LENGTH})
         sizes = rows["size"].to_numpy(np.int64)
         counts = sizes - LENGTH + 1
         owner = np.repeat(np.arange(len(rows)), counts)
@@ -131,9 +219,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         begin = rows["begin"].to_numpy(np.int64)[owner[firsts]]
         return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[owner[firsts]], "begin": begin + within[firsts], "end": begin + within[lasts] + LENGTH})
 
-    kinds = "bucket long, piece binary, doc_id long, begin int, size int, several boolean"
-    pieces = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(suffixes, kinds)
-    return pieces.groupBy("bucket").applyInPandas(sort_bucket, "doc_id long, begin int, end int")
+    return suffix_buckets(docs).groupBy("kind", "bucket").applyInPandas(sort_bucket, "doc_id long, begin int, end int")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
