@@ -224,6 +224,16 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert toxicity.clean_documents(empty, labels.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_separate_documents(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(5, a), (5, b), (9, a), (9, c), (9, c), (None, a)]
+    docs = spark.createDataFrame([(i, t, None, "s", None, 1, 2, False) for i, t in rows], SCHEMA)
+    left = lambda df: sorted((r.doc_id or 0, r.text) for r in df.collect())
+    assert left(exact_dedup.distinct_documents(docs)) == sorted([(5, b), (9, a), (9, c), (0, a)])
+    close = docs.withColumn("text", F.when(F.col("doc_id") == 9, F.concat("text", F.lit(" end"))).otherwise(F.col("text")))
+    assert left(near_dedup.distinct_documents(close)) == sorted([(5, a), (5, b), (9, c + " end"), (0, a)])
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, docs):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "exact copies", "near copies", "source mixing", "packing"]
     for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources):

@@ -142,14 +142,21 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, all columns as they were.
 
-    Rows that share both id and text are one document delivered again; one of them stays. Rows
-    without an id all stay, as nothing tells them apart."""
-    decided = written(exact_duplicates(docs).select("doc_id", "kept"), "decided")
-    docs = with_ids(docs, written(decided.where(~F.col("kept")).select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
-    again = written(decided.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "again")
+    Rows that share both id and text are one document delivered again; one of them stays. Rows that
+    share only the id are separate documents. Rows without an id all stay, as nothing tells them apart."""
+    decided = written(exact_duplicates(docs).select("doc_id", "kept", F.unhex("text_sha256").alias("digest")), "decided")
+    dropped = written(decided.where(~F.col("kept")).select("doc_id").distinct(), "dropped")
+    again = decided.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    again = written(again.where("rows > 1 AND kept").select("doc_id"), "again")
+    single = with_ids(docs, dropped, "doc_id", "left_anti")
     if again.isEmpty():
-        return docs
-    return with_ids(docs, again, "doc_id", "left_anti").unionByName(with_ids(docs, again, "doc_id").dropDuplicates(["doc_id", "text"]))
+        return single
+    # Where an id has several rows, the text tells which of them stay.
+    several = with_ids(docs, again, "doc_id")
+    stays = with_ids(decided.where("kept"), again, "doc_id")
+    same = (several["doc_id"] == stays["doc_id"]) & (F.unhex(F.sha2(F.coalesce(several["text"], F.lit("")), 256)) == stays["digest"])
+    several = several.join(stays, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return with_ids(single, again, "doc_id", "left_anti").unionByName(several)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -300,9 +300,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with the smallest id of each group of similar documents, all columns as they were."""
-    groups = near_duplicates(docs)
-    return with_ids(docs, written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+    """``docs`` with the smallest id of each group of similar documents, all columns as they were.
+
+    Rows that share an id are separate documents; one of them stays where they are similar."""
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        groups = near_duplicates(docs)
+        return with_ids(docs, written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+    # Numbers of their own tell the rows apart.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    named = rows.where("doc.doc_id IS NOT NULL")
+    groups = near_duplicates(named.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    groups = written(groups.join(named.select("row", "doc.doc_id"), "row"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "row"))["row"].alias("first"))
+    dropped = written(groups.join(first, "component_id").where("row <> first").select("row"), "dropped")
+    return with_ids(rows, dropped, "row", "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
