@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tripmart.llm import exact_dedup, language_model, mixing, near_dedup, packing, personal_data, substring_dedup, toxicity
+from tripmart.llm import embedding_dedup, exact_dedup, language_model, mixing, near_dedup, packing, personal_data, substring_dedup, toxicity, url_filter
 
 # The last columns have names that the jobs use inside.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, copies int, kept boolean"
@@ -224,6 +224,35 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert toxicity.clean_documents(empty, labels.limit(0)).count() == 0
 
 
+def test_embedding_links_against_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    # Groups of four whose cosines lie on both sides of the similarity.
+    vectors = np.repeat(rng.standard_normal((500, 32)), 4, axis=0) + 0.3 * rng.standard_normal((2000, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= embedding_dedup.SIMILARITY).sum(axis=1) - 1
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = np.zeros(len(links), np.int64)
+    for r in embedding_dedup.near_duplicates(rows).collect():
+        found[r.vec_id] = r.n_links
+    print(f"recall {found.sum() / links.sum():.4f} of {links.sum() // 2} links")
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum()
+
+
+def test_urls_against_plain_rule_matching(spark):
+    rng = random.Random(4)
+    # Made-up addresses.
+    hosts = [f"{a}{b}.{c}" for a in ("", "www.", "x.www.") for b in ("example", "myexample", "other") for c in ("com", "net", "org")]
+    urls = [f"http://{rng.choice(hosts)}{rng.choice(['', '/', '/en', '/en/', '/en/a?b', '/es/c#d', '/fr/'])}" for _ in range(300)] + [None, "no address"]
+    rules = {key: verdict for verdict, key in url_filter.RULES}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_filter.judge_urls(pages, spark.createDataFrame(list(rules.items()), "key string, verdict string")).collect():
+        address = re.match(r"http://([^/?#]*)([^?#]*)", urls[r.page_id] or "")
+        host, path = address.groups() if address else ("", "")
+        covering = [k for k in rules if f".{host}".endswith("." + k.split("/")[0]) and path.startswith(k[k.index("/") :])]
+        rule = max(covering, key=len, default=None)
+        assert (r.rule, r.verdict) == (rule, rules.get(rule, "allow"))
+
+
 def test_texts_that_share_an_id_are_separate_documents(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     rows = [(5, a), (5, b), (9, a), (9, c), (9, c), (None, a)]
