@@ -8,7 +8,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("yellow_trips", "green_trips", "fhv_trips", "fhvhv_trips", "taxi_zones")
+TABLES = ("yellow_trips", "green_trips", "fhv_trips", "fhvhv_trips", "taxi_zones", "trip_deliveries")
 
 
 def data_root() -> str:

@@ -22,6 +22,7 @@ CASES = {
     "redelivered_duplicates": (C.redelivered_duplicates, Q.REDELIVERED_DUPLICATES_SQL),
     "passenger_count_distribution": (C.passenger_count_distribution, Q.PASSENGER_COUNT_DISTRIBUTION_SQL),
     "stack_drifting_feeds": (C.stack_drifting_feeds, Q.STACK_DRIFTING_FEEDS_SQL),
+    "landed_file_drift": (C.landed_file_drift, Q.LANDED_FILE_DRIFT_SQL),
     "monthly_report": (R.monthly_report, Q.MONTHLY_REPORT_SQL),
     "hourly_report": (R.hourly_report, Q.HOURLY_REPORT_SQL),
 }
@@ -100,3 +101,12 @@ def test_ordered_head_keeps_key_order(spark):
     head = R.ordered_head(hourly_passengers(spark, sf_dir("sf0.01"), publish=False), "pickup_hour", 10).collect()
     hours = [r.pickup_hour for r in head]
     assert hours == sorted(hours) and len(hours) == 10
+
+
+def test_drift_of_made_up_values(spark):
+    nan = float("nan")
+    months = {1: [1.0, 2.0, 2.0, 3.0], 2: [2.0, 1.0, 3.0, 2.0, None, nan], 3: [9.0] * 5, 5: [1.0], 6: [None], 7: [1.0]}
+    rows = [("yellow", "fare", m, v) for m, values in months.items() for v in values] + [("green", "fare", 4, 1.0)]
+    got = C.value_drift(spark.createDataFrame(rows, "fleet string, measure string, file_month int, value double")).collect()
+    got = {(r.fleet, r.file_month): (r.value_count, round(r.missing_share, 9), r.drift) for r in got}
+    assert got == {("yellow", 2): (4, round(1 / 3, 9), 0.0), ("yellow", 3): (5, 0.0, 1.0)}

@@ -10,7 +10,8 @@ import pytest
 
 from tripmart.plans.layers import clean_trips_from_raw, raw_file_report
 from tripmart.sources.feeds import Period
-from tripmart.sources.files import load_files, load_landed_feeds
+from tripmart.sources.feeds import FEED_SCHEMAS
+from tripmart.sources.files import landed_files_load, load_files, load_landed_feeds
 
 T = dt.datetime
 
@@ -47,6 +48,58 @@ def test_corrupt_and_missing_files_are_reported(spark):
     assert loaded.read == [good]
 
 
+def damage(path: str) -> None:
+    """Overwrites bytes of the data in every part file of ``path`` and removes the local checksum of the
+    whole file; the footers stay, so the files still open."""
+    for name in os.listdir(path):
+        if name.startswith("part-"):
+            with open(f"{path}/{name}", "r+b") as part:
+                part.seek(-8, os.SEEK_END)
+                footer = int.from_bytes(part.read(4), "little") + 8
+                size = part.seek(0, os.SEEK_END) - footer
+                part.seek(size // 3)
+                part.write(b"\xff" * (size // 3))
+            if name.startswith("part-00000"):
+                os.remove(f"{path}/.{name}.crc")
+
+
+def test_a_file_damaged_within_its_data_adds_no_rows(spark):
+    # Made-up files, one of them deliberately corrupted.
+    root = tempfile.mkdtemp(prefix="damaged-")
+    ddl = "VendorID bigint, note string"
+    paths = [write(spark, [(i, f"{f}-{i}") for i in range(5000)], ddl, f"{root}/f {f}.parquet") for f in range(3)]
+    damage(paths[1])
+    # A folder of two parts, one of which doesn't open.
+    paths.append(write(spark, [(1, "3")], ddl, f"{root}/f 3.parquet"))
+    with open(f"{paths[3]}/part-junk.parquet", "wb") as part:
+        part.write(b"made up for the test")
+    empty = write(spark, [], ddl, f"{root}/none.parquet")
+    load = load_files(spark, [*paths, empty])
+    assert load.skipped == {paths[1]: "unreadable", paths[3]: "unreadable"}
+    assert load.rows == {paths[0]: 5000, paths[2]: 5000, empty: 0}
+    assert {(r.note[0], r.n) for r in load.frame.groupBy("note").count().selectExpr("left(note, 1) note", "count").groupBy("note").sum().toDF("note", "n").collect()} == {("0", 5000), ("2", 5000)}
+
+
+def test_every_wanted_file_is_accounted_for(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    row = (T(2023, 5, 1, 1), T(2023, 5, 1, 2))
+    ddl = "pickup_datetime timestamp_ntz, dropOff_datetime timestamp_ntz"
+    for fleet, months in (("yellow", (1, 3, 4, 5, 6)), ("fhv", (5,)), ("fhvhv", (5,))):
+        for m in months:
+            write(spark, [row] * (1000 * m), ddl, f"{landing}/{fleet}/{fleet}_tripdata_2023-{m:02d}.parquet")
+    damage(f"{landing}/yellow/yellow_tripdata_2023-04.parquet")
+    damage(f"{landing}/fhv/fhv_tripdata_2023-05.parquet")
+    got = {(r.source_file.replace("_tripdata_2023", ""), r.status, r.row_count) for r in landed_files_load(spark, landing).collect()}
+    assert got == {
+        ("yellow-01.parquet", "loaded", 1000), ("yellow-02.parquet", "missing", 0), ("yellow-03.parquet", "loaded", 3000),
+        ("yellow-04.parquet", "unreadable", 0), ("yellow-05.parquet", "loaded", 5000), ("green-05.parquet", "missing", 0),
+        ("fhv-05.parquet", "unreadable", 0), ("fhvhv-05.parquet", "loaded", 5000),
+    }
+    assert spark.table("raw_yellow").count() == 9000 and spark.table("raw_fhvhv").count() == 5000
+    with pytest.raises(FileNotFoundError):
+        landed_files_load(spark, landing, fleets=("green", "fhv"))
+
+
 def test_landed_feeds_period_selection_and_stray_rows(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     ddl = "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count double, total_amount double"
@@ -79,7 +132,6 @@ def test_no_readable_feed_fails(spark):
 
 def test_raw_layer_load_goes_on_without_a_feed_and_fails_without_any(spark):
     from tripmart.plans.layers import raw_layer_load
-    from tripmart.sources.feeds import FEED_SCHEMAS
 
     data = tempfile.mkdtemp(prefix="feeds-")
     row = (1, T(2023, 5, 2, 8), T(2023, 5, 2, 9), 1.0, 1.0, 1.0, "N", 1, 2, 1, 9.0, 0.0, 0.0, 10.0, 2.5, 0.0,
@@ -93,7 +145,6 @@ def test_raw_layer_load_goes_on_without_a_feed_and_fails_without_any(spark):
 
 def test_cli_stream_job(spark):
     from tripmart.__main__ import main
-    from tripmart.sources.feeds import FEED_SCHEMAS
 
     landing = tempfile.mkdtemp(prefix="landing-")
     row = (1, T(2023, 5, 2, 8), T(2023, 5, 2, 9), 1.0, 1.0, 1.0, "N", 1, 2, 1, 9.0, 0.0, 0.0, 10.0, 2.5, 0.0,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tripmart.plans import layers
+from tripmart.plans import analytics, layers, reports, zones
 from tripmart.plans import layers_sql as Q
 
 from support import check_against_sql, duck_for, sf_dir
@@ -75,3 +75,11 @@ def test_published_views(spark, sf, con):
 )
 def test_single_operators(spark, sf, con, name):
     check_against_sql(getattr(layers, name)(spark, sf), con, getattr(Q, f"{name.upper()}_SQL"))
+
+
+def test_month_slice_reaches_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    for query in (layers.hourly_passengers, analytics.hourly_revenue, reports.hourly_report, zones.top_pickup_zones_per_borough):
+        plan = query(spark, sf_dir("sf0.001"))._jdf.queryExecution().toString()
+        pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "tpep_pickup_datetime" in line]
+        assert pushed and all("GreaterThanOrEqual(tpep_pickup_datetime,2023-05-01T00:00)" in line for line in pushed), query

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.sources.feeds import FEED_SCHEMAS
 from tripmart.streaming import jobs
+from tripmart.streaming.final_windows import FinalWindowStream
 
 T = dt.datetime
 
@@ -144,3 +145,38 @@ def test_event_time_does_not_follow_the_session_time_zone(spark):
             assert (back.t, back.s) == (wall, 1800)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_final_windows_over_restarts(spark):
+    """Made-up files landed one by one: a late copy, a late new trip and a window that becomes final."""
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="final-")
+    stream = FinalWindowStream(f"{out}/t")
+    assert stream.windows(spark).collect() == []
+    january = [(T(2023, 1, 2, 8, 5), T(2023, 1, 2, 8, 20), 5.0, 1.0), (T(2023, 1, 2, 8, 14), T(2023, 1, 2, 9, 0), 6.0, 1.0)]
+    months = {
+        1: [*january, january[0], (T(2098, 1, 1, 1), T(2098, 1, 1, 2), 1.0, 1.0)],
+        2: [january[1], (T(2023, 2, 20, 8), T(2023, 2, 20, 9), 7.0, 1.0), (T(2023, 1, 2, 8, 1), T(2023, 1, 2, 9), 8.0, 1.0)],
+        3: [(T(2023, 1, 2, 8, 2), T(2023, 1, 2, 9), 9.0, 1.0), (T(2023, 2, 20, 8, 3), T(2023, 2, 20, 9), 7.0, 1.0)],
+    }
+    seen = []
+    for month, rows in months.items():
+        name = f"yellow_tripdata_2023-0{month}.parquet"
+        data = spark.createDataFrame([yellow_row(*r, name) for r in rows], FEED_SCHEMAS["yellow"])
+        data.coalesce(1).write.parquet(f"{landing}/yellow/{name}")
+        for _ in range(2):
+            stream.run(spark, landing, f"{out}/c", ("yellow",))
+        seen.append({r.window_start: (r.trips, r.is_final) for r in stream.windows(spark).collect()})
+    first, second = T(2023, 1, 2, 8), T(2023, 2, 20, 8)
+    assert seen == [{first: (2, False)}, {first: (3, True), second: (1, False)}, {first: (3, True), second: (2, False)}]
+    # A batch that runs again changes nothing.
+    again = spark.createDataFrame([], "fleet STRING, key_a BIGINT, key_b BIGINT, pu_location_id BIGINT, pickup_ts TIMESTAMP_NTZ")
+    stream.process(again, 3)
+    stream.process(again, 3)
+    assert {r.window_start: (r.trips, r.is_final) for r in stream.windows(spark).collect()} == seen[-1]
+
+
+def test_stores_that_nothing_was_written_to_are_empty(spark):
+    stream = jobs.CleanStream(tempfile.mkdtemp(prefix="unused-"))
+    assert stream.quarantine(spark).collect() == [] and stream.monthly_revenue(spark).collect() == []
+    assert {r.raw_rows for r in stream.audit(spark).collect()} == {0}
+    assert jobs.ZoneWindowStream(tempfile.mkdtemp(prefix="unused-")).windows(spark).collect() == []

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans import analytics, feed_checks, graphs, layers, models, refresh, reports, routes, zones
+from tripmart.plans import analytics, feed_checks, graphs, history, layers, models, refresh, reports, routes, zones
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,6 +29,7 @@ QUERIES: dict[str, Query] = {
     "monthly_report": reports.monthly_report,
     "hourly_report": reports.hourly_report,
     "mart_head": reports.mart_head,
+    "clean_trips_scd": history.clean_trips_scd,
     # fleet and calendar analytics
     "fleet_monthly_summary": analytics.fleet_monthly_summary,
     "monthly_distance": analytics.monthly_distance,
@@ -57,6 +58,7 @@ QUERIES: dict[str, Query] = {
     "hvfhs_wait_times": analytics.hvfhs_wait_times,
     "base_monthly_trips": analytics.base_monthly_trips,
     # zones and routes
+    "ride_pooling_potential": routes.ride_pooling_potential,
     "zone_pickups_monthly": zones.zone_pickups_monthly,
     "top_pickup_zones_per_borough": zones.top_pickup_zones_per_borough,
     "borough_flow_matrix": zones.borough_flow_matrix,
@@ -74,6 +76,7 @@ QUERIES: dict[str, Query] = {
     "redelivered_duplicates": feed_checks.redelivered_duplicates,
     "passenger_count_distribution": feed_checks.passenger_count_distribution,
     "stack_drifting_feeds": feed_checks.stack_drifting_feeds,
+    "landed_file_drift": feed_checks.landed_file_drift,
     "approx_fare_quantiles": reports.approx_fare_quantiles,
     "stratified_trip_sample": reports.stratified_trip_sample,
     # written tables

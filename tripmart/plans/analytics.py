@@ -75,7 +75,7 @@ def monthly_distance(spark: SparkSession, data_dir: str, period: Period = DEFAUL
 
 def hourly_revenue(spark: SparkSession, data_dir: str, month: int = 5, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Mean amount, mean passengers and revenue per pickup hour of one month's fact trips."""
-    facts = trip_facts(spark, data_dir, period, publish=False).where(F.col("pickup_month") == month)
+    facts = trip_facts(spark, data_dir, period.only(month), publish=False).where(F.col("pickup_month") == month)
     return facts.groupBy("pickup_hour").agg(
         trip_count().alias("total_trips"),
         round2(F.avg("total_amount")).alias("avg_total_amount"),
@@ -88,7 +88,7 @@ def hourly_passengers_by_fleet(
     spark: SparkSession, data_dir: str, month: int = 5, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The hourly passenger mart split by fleet (only meter fleets carry passengers)."""
-    facts = trip_facts(spark, data_dir, period, publish=False).where(F.col("pickup_month") == month)
+    facts = trip_facts(spark, data_dir, period.only(month), publish=False).where(F.col("pickup_month") == month)
     return facts.groupBy("fleet", "pickup_hour").agg(
         round2(F.avg("passenger_count")).alias("avg_passenger_count"), trip_count().alias("total_trips")
     )
@@ -96,7 +96,7 @@ def hourly_passengers_by_fleet(
 
 def day_period_summary(spark: SparkSession, data_dir: str, month: int = 5, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """One month's fact trips per fleet and day period: trips, mean passengers and amount."""
-    facts = trip_facts(spark, data_dir, period, publish=False).where(F.col("pickup_month") == month)
+    facts = trip_facts(spark, data_dir, period.only(month), publish=False).where(F.col("pickup_month") == month)
     return facts.groupBy("fleet", day_period("pickup_hour").alias("day_period")).agg(
         trip_count().alias("trips"),
         round2(F.avg("passenger_count")).alias("avg_passenger_count"),

@@ -1,6 +1,6 @@
 """Checks of the raw feeds before any cleaning: schema conformance, column profiles,
-lateness of deliveries, redelivered copies, passenger-count distribution, and stacking the
-meter feeds despite schema drift.
+lateness of deliveries, redelivered copies, passenger-count distribution, stacking the
+meter feeds despite schema drift, and shifts of values from one monthly file to the next.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, StringType, StructField, StructType
 
 from tripmart.functions.conform import source_map
+from tripmart.operators.running import in_ranges, running_totals
 from tripmart.sources.feeds import (
     FLEETS,
     METER_FLEETS,
@@ -197,3 +198,45 @@ def stack_by_name(frames: dict[str, DataFrame], renames: dict[str, str] | None =
 def stack_drifting_feeds(spark: SparkSession, data_dir: str, fleets: tuple[str, ...] = METER_FLEETS) -> DataFrame:
     """All rows of the yellow and green feeds in one meter-trip table."""
     return stack_by_name({f: read_feed(spark, data_dir, f) for f in fleets}, METER_TIME_RENAMES)
+
+
+# ---------------------------------------------------------------- drift between files
+
+DRIFT_MEASURES: dict[str, tuple[str, ...]] = {
+    "yellow": ("passenger_count", "trip_distance", "total_amount"),
+    "green": ("passenger_count", "trip_distance", "total_amount"),
+    "fhvhv": ("trip_miles", "base_passenger_fare", "driver_pay"),
+}
+
+
+def value_drift(values: DataFrame) -> DataFrame:
+    """How far each measure's distribution moved since the month before, from ``fleet, measure, file_month, value``.
+
+    ``drift`` is the largest gap between the two months' shares of usable values (neither null nor NaN)
+    up to any number. Equal values are counted first; the running counts over all values are built
+    in parallel ranges, so a measure with very many values is no single task's work."""
+    usable = F.when(~F.isnan("value"), F.col("value"))
+    key = ["fleet", "measure", "file_month"]
+    counts = values.groupBy(*key, usable.alias("value")).agg(_count().alias("n"))
+    files = counts.groupBy(*key).agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("value_count"))
+    before = files.select("fleet", "measure", (F.col("file_month") + 1).alias("file_month"), F.col("value_count").alias("before_count"))
+    files = files.join(before, key).where("value_count > 0 AND before_count > 0")
+
+    counts = counts.where("value IS NOT NULL AND file_month IS NOT NULL")
+    # Each count stands on one side of its own month's comparison and on the other of the next month's.
+    sides = F.array(*(F.struct((F.col("file_month") + i).alias("file_month"), (F.col("n") * (1 - i)).alias("now"), (F.col("n") * i).alias("earlier")) for i in (0, 1)))
+    sides = counts.select("fleet", "measure", "value", F.inline(sides)).groupBy(*key, "value").agg(F.sum("now").alias("now"), F.sum("earlier").alias("earlier"))
+    reached = running_totals(in_ranges(sides, *key, "value"), key, ["value"], {"upto_now": F.col("now"), "upto_earlier": F.col("earlier")})
+    gap = F.abs(F.col("upto_now") / F.col("value_count") - F.col("upto_earlier") / F.col("before_count"))
+    return reached.join(files, key).groupBy(*key, "value_count", "rows").agg(F.max(gap).alias("drift")).select(
+        *key, "value_count", (1 - F.col("value_count") / F.col("rows")).alias("missing_share"), "drift"
+    )
+
+
+def landed_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift of distances, fares and passenger counts of every monthly file against the month before."""
+    parts = []
+    for fleet, measures in DRIFT_MEASURES.items():
+        pairs = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures))
+        parts.append(read_feed(spark, data_dir, fleet).select(F.lit(fleet).alias("fleet"), file_month().alias("file_month"), F.inline(pairs)))
+    return value_drift(_union(parts))

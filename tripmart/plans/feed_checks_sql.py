@@ -162,3 +162,31 @@ HOURLY_REPORT_SQL = (
     "THEN 'Tarde' ELSE 'Noite' END AS day_period, avg_passenger_count, total_trips, "
     "min(avg_passenger_count) OVER () AS period_min FROM mart ORDER BY pickup_hour"
 )
+
+_DRIFT_VALUES = " UNION ALL ".join(
+    f"SELECT '{fleet}' AS fleet, '{measure}' AS measure, source_file[-10:-9]::INT AS file_month, "
+    f"CASE WHEN NOT isnan({measure}) THEN {measure} END AS value FROM {fleet}_trips"
+    for fleet, measures in {
+        "yellow": ("passenger_count", "trip_distance", "total_amount"),
+        "green": ("passenger_count", "trip_distance", "total_amount"),
+        "fhvhv": ("trip_miles", "base_passenger_fare", "driver_pay"),
+    }.items()
+    for measure in measures
+)
+LANDED_FILE_DRIFT_SQL = f"""
+WITH v AS ({_DRIFT_VALUES}),
+files AS (SELECT fleet, measure, file_month, count(*) AS n, count(value) AS usable FROM v GROUP BY ALL),
+pairs AS (
+    SELECT a.*, b.usable AS before FROM files a
+    JOIN files b ON a.fleet = b.fleet AND a.measure = b.measure AND a.file_month = b.file_month + 1 WHERE a.usable > 0 AND b.usable > 0
+),
+sides AS (
+    SELECT fleet, measure, p.file_month, value, p.usable, p.before, p.n, (v.file_month = p.file_month)::INT AS mine
+    FROM v JOIN pairs p USING (fleet, measure) WHERE value IS NOT NULL AND v.file_month IN (p.file_month, p.file_month - 1)
+),
+reached AS (
+    SELECT *, abs(sum(mine) OVER upto / usable - sum(1 - mine) OVER upto / before) AS gap FROM sides
+    WINDOW upto AS (PARTITION BY fleet, measure, file_month ORDER BY value)
+)
+SELECT fleet, measure, file_month, usable AS value_count, 1 - usable / n AS missing_share, max(gap) AS drift FROM reached GROUP BY ALL
+"""

@@ -86,11 +86,19 @@ def raw_file_report(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def raw_layer_load(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Load the period's files per fleet, publish ``raw_<fleet>`` views, report rows per file."""
+    """Load the period's files per fleet, publish ``raw_<fleet>`` views, report rows per file.
+
+    Files of the period that a feed has no rows of are warned about by name."""
     raw = raw_layer(spark, data_dir, period)
     for fleet, df in raw.items():
         df.createOrReplaceTempView(f"raw_{fleet}")
-    return raw_file_report(raw)
+    report = raw_file_report(raw)
+    # At most one row for each file of the period.
+    found = report.collect()
+    missing = {name for fleet in FLEETS for name in period.files(fleet)} - {row[SOURCE_FILE] for row in found}
+    for name in sorted(missing):
+        log.warning("no rows of %s", name)
+    return spark.createDataFrame(found, report.schema)
 
 
 # ---------------------------------------------------------------- clean layer
@@ -195,7 +203,7 @@ def hourly_passengers(
 ) -> DataFrame:
     """Average passengers and trip count per pickup hour of one month, all fleets;
     published as ``hourly_passengers``."""
-    facts = trip_facts(spark, data_dir, period, publish=False).where(F.col("pickup_month") == month)
+    facts = trip_facts(spark, data_dir, period.only(month), publish=False).where(F.col("pickup_month") == month)
     df = passengers_by_hour(facts)
     if publish:
         df.createOrReplaceTempView("hourly_passengers")

@@ -41,7 +41,7 @@ from tripmart.sources.feeds import (
     read_feed,
     time_columns,
 )
-from tripmart.sources.storage import RunStore, fresh_dir, new_run_id, read_if_written
+from tripmart.sources.storage import RunStore, fresh_dir, read_if_written
 
 log = logging.getLogger(__name__)
 
@@ -119,10 +119,10 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_clean_partitions(clean: DataFrame, path: str) -> DataFrame:
     """Write clean trips partitioned by fleet and month, replacing only the partitions this
-    write produces, and return its manifest (rows per written partition)."""
+    write produces, and return its manifest (rows per written partition), which replaces the last one."""
     spark = clean.sparkSession
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    manifest_path = f"{path.rstrip('/')}/_manifests/{new_run_id()}"
+    manifest_path = f"{path.rstrip('/')}/_manifest"
     try:
         (
             clean.write.mode("overwrite")
@@ -130,7 +130,7 @@ def write_clean_partitions(clean: DataFrame, path: str) -> DataFrame:
             .partitionBy("fleet", "pickup_month")
             .parquet(path)
         )
-        clean.groupBy("fleet", "pickup_month").agg(F.count(F.lit(1)).alias("row_count")).coalesce(1).write.parquet(
+        clean.groupBy("fleet", "pickup_month").agg(F.count(F.lit(1)).alias("row_count")).coalesce(1).write.mode("overwrite").parquet(
             manifest_path
         )
     finally:

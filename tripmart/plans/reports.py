@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import day_period, hour_label, money_label, month_label
-from tripmart.plans.layers import fleet_facts, passengers_by_hour, revenue_by_month, trip_facts
+from tripmart.plans.layers import fleet_facts, hourly_passengers, monthly_revenue, passengers_by_hour, revenue_by_month, trip_facts
 from tripmart.plans.trips import valid_feed
 from tripmart.sources.feeds import DEFAULT_PERIOD, FLEETS, Period
+from tripmart.sources.storage import fresh_dir
 
 
 def dress_monthly(mart: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def dress_hourly(mart: DataFrame) -> DataFrame:
 
 def hourly_report(spark: SparkSession, data_dir: str, month: int = 5, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The hourly passenger mart dressed for reporting."""
-    facts = trip_facts(spark, data_dir, period, publish=False).where(F.col("pickup_month") == month)
+    facts = trip_facts(spark, data_dir, period.only(month), publish=False).where(F.col("pickup_month") == month)
     return dress_hourly(passengers_by_hour(facts))
 
 
@@ -110,17 +111,21 @@ def ordered_head(mart: DataFrame, key: str, n: int) -> DataFrame:
     return mart.orderBy(key).limit(n)
 
 
+def publish_marts(spark: SparkSession, data_dir: str) -> None:
+    """Write both marts and publish them under their names, so that readers don't compute them again."""
+    for name, mart in (("monthly_revenue", monthly_revenue(spark, data_dir)), ("hourly_passengers", hourly_passengers(spark, data_dir))):
+        path = fresh_dir(spark, name)
+        mart.coalesce(1).write.parquet(path)
+        spark.read.schema(mart.schema).parquet(path).createOrReplaceTempView(name)
+
+
 def mart_head(spark: SparkSession, data_dir: str, rows: int = 24) -> DataFrame:
-    """Both marts in reading order: ``mart, position, period, average, total_trips``."""
-    facts = trip_facts(spark, data_dir)
-    marts = (
-        ("monthly_revenue", revenue_by_month(facts.where("fleet = 'yellow'")), "pickup_month", "avg_total_amount"),
-        ("hourly_passengers", passengers_by_hour(facts.where("pickup_month = 5")), "pickup_hour", "avg_passenger_count"),
-    )
+    """Both published marts in reading order: ``mart, position, period, average, total_trips``."""
+    publish_marts(spark, data_dir)
     heads = []
-    for place, (name, mart, key, average) in enumerate(marts):
+    for place, (name, key, average) in enumerate((("monthly_revenue", "pickup_month", "avg_total_amount"), ("hourly_passengers", "pickup_hour", "avg_passenger_count"))):
         position = F.row_number().over(Window.partitionBy("mart").orderBy("period"))
-        head = ordered_head(mart, key, rows).select(
+        head = ordered_head(spark.table(name), key, rows).select(
             F.lit(place).alias("place"), F.lit(name).alias("mart"), F.col(key).cast("int").alias("period"), F.col(average).alias("average"), "total_trips"
         )
         heads.append(head.withColumn("position", position))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.calendar import hour_start
 from tripmart.operators.quality import fleet_frame, ntz_literal
-from tripmart.plans.trips import valid_trips
+from tripmart.plans.trips import PreparedTrips, valid_trips
 from tripmart.sources.feeds import DEFAULT_PERIOD, FLEETS, Period, read_feed, read_zones, zone_columns
 from tripmart.sources.storage import work_root
 
@@ -48,7 +48,9 @@ def top_pickup_zones_per_borough(
     spark: SparkSession, data_dir: str, month: int = 5, top: int = 5, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The busiest pickup zones of each borough in one month (a top-k report)."""
-    trips = valid_trips(spark, data_dir, FLEETS, period).where(
+    # A prepared layer holds the whole period, in partitions by month.
+    within = period if isinstance(data_dir, PreparedTrips) else period.only(month)
+    trips = valid_trips(spark, data_dir, FLEETS, within).where(
         (F.col("pickup_month") == month) & F.col("pu_location_id").isNotNull()
     )
     counts = trips.groupBy(F.col("pu_location_id").alias("location_id")).agg(_count().alias("trips"))

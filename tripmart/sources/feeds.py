@@ -8,7 +8,7 @@ Parquet scan, so unwanted files cost no decoding at any scale.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +75,11 @@ class Period:
     def months(self) -> tuple[int, ...]:
         return tuple(range(self.first_month, self.last_month + 1))
 
+    def only(self, month: int) -> Period:
+        """The period cut to one of its months, so that filters on the pickup reach the scan; the
+        whole period for a month outside of it."""
+        return replace(self, first_month=month, last_month=month) if month in self.months else self
+
     def files(self, fleet: str) -> list[str]:
         return [file_name(fleet, self.year, m) for m in self.file_months.get(fleet, ())]
 

@@ -29,6 +29,21 @@ CLEAN_STORE_SCHEMA = (
     "vendor_id INT, pickup_ts TIMESTAMP_NTZ, dropoff_ts TIMESTAMP_NTZ, passenger_count INT, total_amount DOUBLE, "
     "batch_id BIGINT, fleet STRING, pickup_month INT"
 )
+QUARANTINE_STORE_SCHEMA = (
+    "vendor_id INT, pickup_ts TIMESTAMP_NTZ, dropoff_ts TIMESTAMP_NTZ, passenger_count INT, total_amount DOUBLE, "
+    "fleet STRING, source_file STRING, reject_reason STRING, batch_id BIGINT"
+)
+AUDIT_STORE_SCHEMA = "fleet STRING, " + ", ".join(f"{c} BIGINT" for c in AUDIT_COLUMNS[1:]) + ", batch_id BIGINT"
+REVENUE_STORE_SCHEMA = "fleet STRING, pickup_month INT, amount_sum DOUBLE, trips BIGINT, batch_id BIGINT"
+WINDOW_STORE_SCHEMA = (
+    "pu_location_id BIGINT, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, trips BIGINT, fleet STRING, batch_id BIGINT"
+)
+
+
+def _batches_or_empty(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """All rows of a store; none where nothing has been written yet."""
+    found = read_batches(spark, store, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def file_stream(spark: SparkSession, landing: str, fleet: str, files_per_batch: int = 1) -> DataFrame:
@@ -174,22 +189,19 @@ class CleanStream:
     # readers of the published tables
 
     def clean_trips(self, spark: SparkSession) -> DataFrame:
-        df = read_batches(spark, self.clean_store, CLEAN_STORE_SCHEMA)
-        if df is None:
-            return spark.createDataFrame([], CLEAN_STORE_SCHEMA).select(*CLEAN_COLUMNS)
-        return df.select(*CLEAN_COLUMNS)
+        return _batches_or_empty(spark, self.clean_store, CLEAN_STORE_SCHEMA).select(*CLEAN_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.quarantine_store)
+        return _batches_or_empty(spark, self.quarantine_store, QUARANTINE_STORE_SCHEMA)
 
     def audit(self, spark: SparkSession, fleets: tuple[str, ...] = FLEETS) -> DataFrame:
-        deltas = read_batches(spark, self.audit_store)
+        deltas = _batches_or_empty(spark, self.audit_store, AUDIT_STORE_SCHEMA)
         totals = deltas.groupBy("fleet").agg(*[F.sum(c).alias(c) for c in AUDIT_COLUMNS[1:]])
         out = fleet_frame(spark, fleets).join(totals, "fleet", "left")
         return out.select("fleet", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in AUDIT_COLUMNS[1:]])
 
     def monthly_revenue(self, spark: SparkSession, fleet: str = "yellow") -> DataFrame:
-        deltas = read_batches(spark, self.revenue_store).where(F.col("fleet") == fleet)
+        deltas = _batches_or_empty(spark, self.revenue_store, REVENUE_STORE_SCHEMA).where(F.col("fleet") == fleet)
         return (
             deltas.groupBy("pickup_month")
             .agg(
@@ -253,7 +265,7 @@ class ZoneWindowStream:
         _run_all(queries)
 
     def windows(self, spark: SparkSession) -> DataFrame:
-        deltas = read_batches(spark, self.window_store)
+        deltas = _batches_or_empty(spark, self.window_store, WINDOW_STORE_SCHEMA)
         return deltas.groupBy("pu_location_id", "window_start", "window_end").agg(F.sum("trips").cast("bigint").alias("trips"))
 
 
