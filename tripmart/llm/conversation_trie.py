@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.list_ranking import dealt, positions, running
+from tripmart.llm.list_ranking import positions
 from tripmart.llm.tables import written
+from tripmart.operators.running import in_ranges, running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
 NODE = ["depth", "key_a", "key_b"]
@@ -36,10 +37,10 @@ def beginnings(turns: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(1), text, role).alias("content_b"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),
     )
     order = [F.col("turn").asc_nulls_first(), "role", "content_a"]
-    rows = running(dealt(hashed, "conv_id", *order), ["conv_id"], order, {"depth": F.lit(1)})
+    rows = running_totals(in_ranges(hashed, "conv_id", *order), ["conv_id"], order, {"depth": F.lit(1)})
     own = [F.xxhash64("depth", f"content_{x}").alias(f"own_{x}") for x in "ab"]
     rows = written(rows.select("conv_id", "part", "depth", "words", *own), "turns")
-    keys = running(rows, ["conv_id"], ["depth"], {"key_a": F.col("own_a"), "key_b": F.col("own_b")}, xor=True)
+    keys = running_totals(rows, ["conv_id"], ["depth"], {"key_a": F.col("own_a"), "key_b": F.col("own_b")}, xor=True)
     return written(keys.drop("part"), "beginnings")
 
 
@@ -55,8 +56,8 @@ def _numbered_tree(begun: DataFrame, conversations: DataFrame) -> DataFrame:
     nodes = nodes.join(parents, ["depth", "up_a", "up_b"], "left").drop("up_a", "up_b", "own_a", "own_b")
 
     order = ["depth", "parent_conv_id", "conv_id"]
-    nodes = dealt(nodes, *order)
-    nodes = running(running(nodes, [], order, {"no": F.lit(1)}), order[:2], order, {"brother": F.lit(1)})
+    nodes = in_ranges(nodes, *order)
+    nodes = running_totals(running_totals(nodes, [], order, {"no": F.lit(1)}), order[:2], order, {"brother": F.lit(1)})
     nodes = written(nodes.drop("part"), "numbered")
     families = nodes.where("depth > 0").groupBy((F.col("depth") - 1).alias("depth"), F.col("parent_conv_id").alias("conv_id"))
     families = families.agg(F.min("no").alias("first_child"), F.max("no").alias("last_child"), F.count("*").alias("n_children"))
@@ -133,7 +134,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     own = {"n_leaves": (F.col("n_children") == 0).cast("long"), "saved_tokens": (F.col("n_convs") - 1) * F.col("words")}
     arcs = positions(euler_tour(tree)).select(F.floor(F.col("arc") / 2).alias("no"), (F.col("arc") % 2 == 0).alias("enters"), "position")
     arcs = arcs.join(tree.select("no", *(c.alias(f"own_{n}") for n, c in own.items())), "no")
-    sums = running(dealt(arcs, "position"), [], ["position"], {n: F.when(F.col("enters"), F.col(f"own_{n}")).otherwise(0) for n in own})
+    sums = running_totals(in_ranges(arcs, "position"), [], ["position"], {n: F.when(F.col("enters"), F.col(f"own_{n}")).otherwise(0) for n in own})
     inside = [F.sum(F.when(F.col("enters"), F.col(f"own_{n}") - F.col(n)).otherwise(F.col(n))).alias(n) for n in own]
     found = tree.join(sums.groupBy("no").agg(*inside), "no").join(end_digests(conversation_ends(begun, conversations)), NODE, "left")
     return found.select(

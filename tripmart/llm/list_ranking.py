@@ -1,11 +1,11 @@
-"""Positions in a linked list of any length, found without walking it, and running totals over sorted rows."""
+"""Positions in a linked list of any length, found without walking it."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.tables import written
@@ -56,26 +56,3 @@ def _walked(links: DataFrame, stops: pd.DataFrame) -> DataFrame:
         rows.append((arc, position))
     return links.sparkSession.createDataFrame(rows, "arc long, position long")
 
-
-def dealt(df: DataFrame, *order: Column | str) -> DataFrame:
-    """``df`` written in ranges of ``order``, numbered by ``part``; a large group spans several."""
-    return written(df.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "ranges")
-
-
-def running(df: DataFrame, group: list[str], order: list[Column | str], totals: dict[str, Column], xor: bool = False) -> DataFrame:
-    """``df`` (from ``dealt``) with running ``totals`` of each group up to and with the row.
-
-    Each range adds up its own rows; those before it in the group come in as one number a range,
-    so a group of any size is shared by many tasks. With ``xor`` bits are combined instead."""
-    combine = F.bit_xor if xor else F.sum
-    within = Window.partitionBy(*group, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = df.groupBy(*group, "part").agg(*(combine(c).alias(f"before {n}") for n, c in totals.items()))
-    sums = sums.select(*group, "part", *(combine(f"before {n}").over(earlier).alias(f"before {n}") for n in totals))
-    sums = sums.where(" AND ".join(f"`before {n}` IS NOT NULL" for n in totals))
-    local = df.select("*", *(combine(c).over(within).alias(n) for n, c in totals.items()))
-    joined = local.join(sums, [*group, "part"], "left")
-    for name in totals:
-        before = F.coalesce(f"before {name}", F.lit(0))
-        joined = joined.withColumn(name, F.col(name).bitwiseXOR(before) if xor else F.col(name) + before)
-    return joined.select(*df.columns, *totals)
