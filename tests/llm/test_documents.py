@@ -78,7 +78,7 @@ def test_perfect_hash_finds_members_only():
 @pytest.mark.parametrize("crowd", [100, 3])
 def test_near_duplicates(docs, empty, monkeypatch, crowd):
     monkeypatch.setattr(near_dedup, "CROWD", crowd)
-    monkeypatch.setattr(near_dedup, "TURNS", 1)
+    monkeypatch.setattr(near_dedup, "MEETINGS", 1)
     monkeypatch.setattr(near_dedup, "COMPARED_TOGETHER", 5 if crowd == 3 else 500)
     sets = {}
     for i, text in texts().items():
@@ -267,3 +267,27 @@ def test_pipeline_keeps_the_columns_of_documents(spark, docs):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "exact copies", "near copies", "source mixing", "packing"]
     for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources):
         assert stage(spark, docs, "").columns == docs.columns
+
+
+def test_work_on_near_copies_grows_with_their_number(spark, monkeypatch):
+    """Four times as many near copies of one text bring about four times the documents to compare."""
+    monkeypatch.setattr(near_dedup, "CROWD", 20)
+    monkeypatch.setattr(near_dedup, "COMPARED_TOGETHER", 50)
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(90)]
+    sent = []
+    compare = near_dedup._compare_blocks
+
+    def counting(docs, places):
+        sent[-1] += places.count()
+        links = compare(docs, places)
+        assert links.count() <= places.select("block", "component").distinct().count()
+        return links
+
+    monkeypatch.setattr(near_dedup, "_compare_blocks", counting)
+    for size in (150, 600):
+        sent.append(0)
+        texts = [" ".join(words[:i] + [f"x{n}"] + words[i + 1 :]) for n, i in enumerate(rng.choices(range(90), k=size))]
+        groups = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert {r.component_id for r in groups.collect()} == {0}
+    assert 0 < sent[1] < 5.5 * sent[0]

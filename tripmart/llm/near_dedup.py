@@ -8,10 +8,10 @@ documents met at least k times, which the frequencies of its shingles bound.
 
 Only links between different sets matter for groups of similar documents, and within a group only
 enough of them to hold it together. So equal sets are merged first. Then each document is compared
-with one other in each of a few turns, out of those it shares much of its prefix with, which joins
-nearly all groups of any size. At last come all pairs that share enough of their prefixes and are
-still in different groups; where many documents share a shingle, they meet in blocks of bounded
-size and no pairs are listed.
+with one other that it shares much of its prefix with. Where many documents share a shingle, they next
+meet in random blocks of bounded size, each document once, which joins nearly all of a large group
+at a cost in proportion to its size. At last come all documents that share enough of their
+prefixes and are still in different groups: as pairs, or in pairs of blocks where they are many.
 """
 
 from __future__ import annotations
@@ -33,14 +33,15 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 MATCHES = (4, 8, 16, 32)
 # Shingles counted together, and how many frequent ones are ranked by frequency (8 MB on each worker).
-HELD_SHINGLES = 4_000_000
+HELD_SHINGLES = 1_000_000
 RANKED = 500_000
 # Other documents that an unranked shingle leads to on average, and the cost of comparing two sets
 # relative to sending one of their shingles.
 CHANCE_MEETING = 0.3
 COMPARING = 0.5
 COMPARED_TOGETHER = 500
-TURNS = 2
+# Random meetings of documents that share frequent shingles.
+MEETINGS = 2
 # Documents of a shingle beyond which their pairs are not listed; such documents meet in blocks.
 CROWD = 100
 
@@ -133,7 +134,7 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
     Most prefix shingles occur once. A first pass over the shingles alone maps those that occur
     again, and the rest are left out, unless the map would be too large."""
     total = sets.agg(F.sum(F.length("prefix"))).first()[0] or 0
-    again = repeat_map(sets.select("prefix"), total // 8)
+    again = repeat_map(sets.select("prefix"), total // 8, part_keys=HELD_SHINGLES)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,14 +205,20 @@ def _undecided(entries: DataFrame) -> DataFrame:
     return entries.join(mixed.select("shingle"), "shingle")
 
 
+def _regrouped(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The undecided entries when ``links`` have joined their groups."""
+    groups = components(links).withColumnRenamed("node", "doc_id")
+    entries = entries.drop("component").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    return written(_undecided(entries), "undecided")
+
+
 def _similar_sizes(left: str, right: str) -> str:
     return f"100 * least({left}, {right}) >= {PERCENT} * greatest({left}, {right})"
 
 
-def _closest(entries: DataFrame, turn: int) -> DataFrame:
-    """``a, b``: each document ``b`` with the one that leads most of the shingles they share. Another
-    document leads a shingle at every turn."""
-    lead = F.min_by(F.struct("doc_id", "component", "size"), F.struct(F.xxhash64("component", F.lit(turn)), F.xxhash64("doc_id", F.lit(turn))))
+def _closest(entries: DataFrame) -> DataFrame:
+    """``a, b``: each document ``b`` with the one that leads most of the shingles they share."""
+    lead = F.min_by(F.struct("doc_id", "component", "size"), F.struct(F.xxhash64("component"), F.xxhash64("doc_id")))
     met = entries.join(entries.groupBy("shingle").agg(lead.alias("lead")), "shingle")
     met = met.where("component <> lead.component AND " + _similar_sizes("size", "lead.size"))
     met = met.groupBy(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b")).agg(F.count("*").alias("common"))
@@ -226,35 +233,66 @@ def _all_pairs(entries: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("common"), F.min(F.least("matches_a", "matches_b")).alias("matches")).where("common >= matches").select("a", "b")
 
 
-def _families(entries: DataFrame) -> DataFrame:
-    """``doc_id, component, block_pair``: documents that share frequent shingles, by pairs of blocks.
+def _crowded(entries: DataFrame) -> DataFrame:
+    """The entries whose shingle many documents hold."""
+    crowded = entries.groupBy("shingle").agg(F.count("*").alias("docs")).where(F.col("docs") > CROWD)
+    return entries.join(crowded.select("shingle"), "shingle")
 
-    Documents tied by frequent shingles form a family. Its groups are cut into blocks of bounded
-    size; small groups share blocks. Two blocks of one group need not meet."""
+
+def _families(entries: DataFrame) -> DataFrame:
+    """``doc_id, component, family``: documents tied by shingles that they share form a family."""
     leads = entries.groupBy("shingle").agg(F.min("doc_id").alias("lead"))
     ties = components(entries.join(leads, "shingle").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
     ties = ties.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    docs = entries.select("doc_id", "component").distinct().join(ties, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
-    docs = written(docs, "families")
-    groups = docs.groupBy("family", "component").agg(F.count("*").alias("n"))
-    pooled = docs.join(groups, ["family", "component"]).withColumn("large", F.col("n") > COMPARED_TOGETHER)
+    docs = entries.select("doc_id", "component").distinct().join(ties, "doc_id", "left")
+    return written(docs.withColumn("family", F.coalesce("family", "doc_id")), "families")
+
+
+def _random_blocks(families: DataFrame, turn: int) -> DataFrame:
+    """``doc_id, component, block``: every document in one block of its family, another one at every turn."""
+    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("blocks"))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id", F.lit(turn)), "blocks"))
+    return families.join(blocks, "family").select("doc_id", "component", block.alias("block"))
+
+
+def _block_pairs(families: DataFrame) -> DataFrame:
+    """``doc_id, component, block``: the documents of each family by pairs of blocks, so that any two of
+    different groups meet. Small groups share blocks; two blocks of one large group need not meet."""
+    groups = families.groupBy("family", "component").agg(F.count("*").alias("n"))
+    pooled = families.join(groups, ["family", "component"]).withColumn("large", F.col("n") > COMPARED_TOGETHER)
     pooled = pooled.withColumn("pool", F.when(F.col("large"), F.col("component")).otherwise(0)).drop("n")
     pools = pooled.groupBy("family", "large", "pool").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).alias("blocks"))
     blocks = pooled.join(pools, ["family", "large", "pool"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    blocks = written(blocks.withColumn("key", F.xxhash64("large", "pool", "block")), "blocks")
+    blocks = written(blocks.withColumn("key", F.xxhash64("large", "pool", "block")).drop("block"), "blocks")
     left, right = (blocks.select("family", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "large", "pool"))).distinct() for side in "ab")
     meeting = left.join(right, "family").where("key_a <= key_b AND NOT (large_a AND large_b AND pool_a = pool_b)")
-    meeting = written(meeting.select("family", "key_a", "key_b", F.xxhash64("family", "key_a", "key_b").alias("block_pair")), "meeting")
-    sides = meeting.select("family", F.explode(F.array_distinct(F.array("key_a", "key_b"))).alias("key"), "block_pair")
-    return blocks.join(sides, ["family", "key"]).select("doc_id", "component", "block_pair")
+    meeting = written(meeting.select("family", "key_a", "key_b", F.xxhash64("family", "key_a", "key_b").alias("block")), "meeting")
+    sides = meeting.select("family", F.explode(F.array_distinct(F.array("key_a", "key_b"))).alias("key"), "block")
+    return blocks.join(sides, ["family", "key"]).select("doc_id", "component", "block")
+
+
+def _tied_groups(similar: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each group that similar rows tie to a smaller one, with the smallest it can reach."""
+    names, code = np.unique(group, return_inverse=True)
+    a, b = (code[x] for x in np.nonzero(similar))
+    least = np.arange(len(names))
+    while True:
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+        np.minimum.at(least, b, before[a])
+        least = least[least]
+        if (least == before).all():
+            tied = np.flatnonzero(least != np.arange(len(names)))
+            return names[least[tied]], names[tied]
 
 
 def _compare_blocks(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``a, b``: links that hold the groups of each pair of blocks together."""
+    """``a, b``: for each group of a block in ``places``, at most one link to the smallest group that
+    links within the block lead to."""
 
     def similar(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
-        sizes, ids, group = np.array([len(x) for x in sets]), rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+        sizes, group = np.array([len(x) for x in sets]), rows["component"].to_numpy()
         found, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner, several = np.repeat(np.arange(len(sets)), sizes), counts > 1
         column, owner = (np.cumsum(several) - 1)[column[several[column]]], owner[several[column]]
@@ -264,10 +302,10 @@ def _compare_blocks(docs: DataFrame, places: DataFrame) -> DataFrame:
             here = (column >= at) & (column < at + 4096)
             held[owner[here], column[here] - at] = 1
             both += held @ held.T
-        a, b = np.nonzero((100 * both >= PERCENT * (sizes[:, None] + sizes - both)) & (group[:, None] < group))
-        return pd.DataFrame({"a": group[a], "b": group[b]}).drop_duplicates() if len(a) else pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+        a, b = _tied_groups((100 * both >= PERCENT * (sizes[:, None] + sizes - both)) & (group[:, None] < group), group)
+        return pd.DataFrame({"a": a, "b": b})
 
-    return written(_placed_sets(docs, places).groupBy("block_pair").applyInPandas(similar, "a long, b long"), "similar")
+    return written(_placed_sets(docs, places).groupBy("block").applyInPandas(similar, "a long, b long"), "similar")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -284,16 +322,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     entries = written(shared_shingles(with_ids(sets.where("n_shingles > 0"), firsts, "doc_id")), "entries")
     compared = docs.dropDuplicates(["doc_id"]) if docs.where("doc_id IS NOT NULL").count() > sets.select("doc_id").distinct().count() else docs
 
-    links, entries = None, entries.withColumn("component", F.col("doc_id"))
-    for turn in range(TURNS):
-        found = compare(compared, _closest(entries, turn))
-        links = found if links is None else links.unionByName(found)
-        groups = components(links).withColumnRenamed("node", "doc_id")
-        entries = entries.drop("component").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        entries = written(_undecided(entries), "undecided")
-    crowded = written(entries.groupBy("shingle").agg(F.count("*").alias("docs")).where(F.col("docs") > CROWD).select("shingle"), "crowded")
-    links = links.unionByName(compare(compared, _all_pairs(entries.join(crowded, "shingle", "left_anti"))))
-    links = links.unionByName(_compare_blocks(compared, _families(entries.join(crowded, "shingle"))))
+    entries = entries.withColumn("component", F.col("doc_id"))
+    links = compare(compared, _closest(entries))
+    entries = _regrouped(entries, links)
+    families = _families(_crowded(entries))
+    for turn in range(MEETINGS if not families.isEmpty() else 0):
+        links = links.unionByName(_compare_blocks(compared, _random_blocks(families, turn)))
+    if not families.isEmpty():
+        entries = _regrouped(entries, links)
+        families = _families(_crowded(entries))
+        links = links.unionByName(_compare_blocks(compared, _block_pairs(families)))
+    several = entries.join(_crowded(entries).select("shingle").distinct(), "shingle", "left_anti")
+    links = links.unionByName(compare(compared, _all_pairs(several)))
 
     final = components(links).withColumnRenamed("node", "first")
     return merged.join(final, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))

@@ -42,12 +42,14 @@ def _binaries(column: pa.Array) -> Iterator[bytes]:
     return (value.as_py() for value in column)
 
 
-def repeat_map(rows: DataFrame, total: int, packed_keys: Callable[[pa.Array], Iterable[bytes]] = _binaries) -> Broadcast | None:
+def repeat_map(
+    rows: DataFrame, total: int, packed_keys: Callable[[pa.Array], Iterable[bytes]] = _binaries, part_keys: int = PART_KEYS
+) -> Broadcast | None:
     """The map of about ``total`` keys, or None when it would be larger than ``MAP_BYTES``.
 
     ``packed_keys`` makes the keys from the one column of ``rows``; without it, the column holds
-    them. A task sends a key at most twice for each ``HELD_KEYS`` it reads."""
-    parts = 1 + total // PART_KEYS
+    them. A task sends a key at most twice for each ``HELD_KEYS`` it reads, and marks ``part_keys`` at a time."""
+    parts = 1 + total // part_keys
     size = 8 * -(-max(total, 1) // parts)
     if parts * size // 8 > MAP_BYTES:
         return None
