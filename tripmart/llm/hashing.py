@@ -47,7 +47,7 @@ def powers(length: int, base: int = BASE) -> np.ndarray:
     return _powers(max(length - 1, 1).bit_length(), base)[:length]
 
 
-def text_chunks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, max_bytes: int = 1 << 17) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The texts of a string column in runs of about ``max_bytes``: index of the first row,
     the bytes of the run, and the offsets of its rows in them. A null text is empty."""
     if isinstance(column, pa.ChunkedArray):
