@@ -7,8 +7,11 @@ The tilt t of a source is the root of a smooth convex dual problem, found by New
 that Spark aggregates over all sources at once. Rates depend only on source and size, so the
 steps run on one row per source and size, not on documents.
 
-Rates become whole copies class by class, from long documents to short ones, and each class
-makes up for what the rounding of the longer ones left over.
+Rates become whole copies by thresholds. A document gets the whole part of its rate, and one more
+copy where a random number of its own, divided by the rest of the rate, stays under a threshold. Each
+source has a threshold for every power of two in size, set from long documents to short ones, so that
+shorter ones make up for what the longer ones left over. These few numbers per source are
+all that copying needs: the texts themselves are not shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MAX_COPIES = 2
-# Documents of one source and size that are ranked together when some of them get one more copy.
-CLASS_ROWS = 50_000
+# Steps in which thresholds are set.
+STEPS = 4096
 NEWTON_STEPS = 60
 
 
@@ -93,65 +96,80 @@ def balance(classes: DataFrame, sources: DataFrame) -> DataFrame:
     return state.select("source_no", "tilt", "scale")
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
-    """Copies of each row of ``docs`` (``doc_id, text, source``) that bring every source to its target.
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``doc``, with the source, the number of words and a random number of each."""
+    text = F.coalesce("text", F.lit(""))
+    chance = F.pmod(F.xxhash64("doc_id", text), F.lit(1 << 52)) / float(1 << 52)
+    return docs.select(F.struct("*").alias("doc"), "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), chance.alias("chance"))
 
-    Returns ``doc_id, size, source_size, target, taken, copies, rate``: words of the text, of the
-    source, wanted of the source, taken from the document, whole copies and the rate they round.
-    A null text has no words; documents without words keep one copy and take nothing. Reruns
-    choose the same documents. The sizes of one source are brought together as one row per
-    size, whose number is bounded by the longest document."""
-    sized = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
-    sized = written(sized, "sizes")
-    sources = written(source_targets(sized, weights, total_share), "sources")
-    numbered = sized.join(sources.select(F.col("source").alias("s"), "source_no"), F.col("source").eqNullSafe(F.col("s"))).drop("s", "source")
-    classes = written(numbered.groupBy("source_no", "size").agg(F.count("*").alias("rows")), "classes")
 
-    rated = (
-        classes.join(balance(classes, sources), "source_no", "left")
-        .join(sources.select("source_no", F.col("source_size").alias("all"), "target"), "source_no")
-        .withColumn("rate", F.coalesce(_rate(F.col("tilt"), F.col("size") * F.col("scale")), F.when(F.col("target") > 0, float(MAX_COPIES)).otherwise(0.0)))
-        .select("source_no", "size", "rows", "rate", F.ceil(F.col("rows") / CLASS_ROWS).alias("parts"))
-    )
-    numbered = numbered.join(rated, ["source_no", "size"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("rows", "parts")
-    parts = numbered.groupBy("source_no", "size", "part", "rate").agg(F.count("*").alias("rows"))
-    numbered = written(numbered, "rated")
-    quotas = written(_quotas(parts.where("size > 0")), "quotas")
+def _rated(measured: DataFrame, plan: DataFrame) -> DataFrame:
+    """``measured`` with the columns of its source's ``plan``, its ``rate``, the power of two of its size
+    (``octave``) and the step at which it gets one more copy than the whole part of the rate."""
+    rate = F.coalesce(_rate(F.col("tilt"), F.col("size") * F.col("scale")), F.when(F.col("target") > 0, float(MAX_COPIES)).otherwise(0.0))
+    rated = measured.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s", "source")
+    rated = rated.withColumn("rate", rate).withColumn("octave", F.length(F.bin("size")))
+    rest = F.col("rate") - F.floor("rate")
+    return rated.withColumn("step", F.when(rest > 0, F.floor(STEPS * F.col("chance") / (F.col("chance") + rest)).cast("int")).otherwise(STEPS))
 
-    order = Window.partitionBy("source_no", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
-    extra = F.row_number().over(order) <= F.col("quota") % F.col("rows")
-    return (
-        numbered.join(quotas, ["source_no", "size", "part"], "left")
-        .withColumn("copies", F.coalesce(F.floor(F.col("quota") / F.col("rows")) + extra.cast("long"), F.lit(1)))
-        .join(sources.select("source_no", "source_size", "target"), "source_no")
-        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate")
-    )
 
+def _copies() -> Column:
+    """Whole copies of a row from ``_rated`` with the ``limits`` of its source; one without words stays once."""
+    more = F.coalesce(F.col("step") < F.try_element_at("limits", "octave"), F.lit(False)).cast("long")
+    return F.when(F.col("size") > 0, F.floor("rate") + more).otherwise(F.lit(1))
 
-def _quotas(parts: DataFrame) -> DataFrame:
-    """Copies due to each class of ``source_no, size, part, rate, rows``, carrying the words that
-    rounding leaves over from long documents to short ones."""
-    folded = parts.groupBy("source_no").agg(F.array_sort(F.collect_list(F.struct((-F.col("size")).alias("minus"), "part", "rows", "rate"))).alias("classes"))
 
-    def step(state: Column, x: Column) -> Column:
-        due = state["left"] - x["minus"] * x["rows"] * x["rate"]
-        quota = F.least(x["rows"] * MAX_COPIES, F.greatest(F.lit(0), F.round(-due / x["minus"]).cast("long")))
-        row = F.struct((-x["minus"]).alias("size"), x["part"].alias("part"), x["rows"].alias("rows"), quota.alias("quota"))
-        return F.struct((due + x["minus"] * quota).alias("left"), F.concat(state["out"], F.array(row)).alias("out"))
+def _limits(rated: DataFrame) -> DataFrame:
+    """``source_no, limits``: up to which step documents of each octave get one more copy.
 
-    start = F.struct(F.lit(0.0).alias("left"), F.array().cast("array<struct<size:long,part:long,rows:long,quota:long>>").alias("out"))
-    return folded.select("source_no", F.inline(F.aggregate("classes", start, step)["out"]))
+    Each octave takes as many as fit into the words due to it and left over by the longer ones. A
+    source has at most 64 octaves of ``STEPS`` steps, however many documents it has."""
+    key = ["source_no", "target", "octave"]
+    words = rated.where("size > 0").groupBy(*key, "step").agg(
+        F.sum("size").alias("words"), F.sum(F.col("size") * F.floor("rate")).alias("whole"), F.sum(F.col("size") * F.col("rate")).alias("due")
+    )
+    upto = F.sum(F.when(F.col("step") < STEPS, F.col("words"))).over(Window.partitionBy(*key).orderBy("step"))
+    steps = F.array_sort(F.collect_list(F.when(F.col("step") < STEPS, F.struct("upto", (F.col("step") + 1).alias("limit")))))
+    octaves = words.withColumn("upto", upto).groupBy(*key).agg(F.sum("whole").alias("whole"), F.sum("due").alias("due"), steps.alias("steps"))
+    row = F.struct((-F.col("octave")).alias("minus"), "whole", "due", "steps")
+    sources = octaves.groupBy("source_no", "target").agg(F.array_sort(F.collect_list(row)).alias("octaves"), F.sum("due").alias("due"))
+
+    def take(state: Column, octave: Column) -> Column:
+        left = state["left"] + octave["due"] - octave["whole"]
+        none = F.struct(F.lit(0).cast("long").alias("upto"), F.lit(0).alias("limit"))
+        last = F.coalesce(F.array_max(F.filter(octave["steps"], lambda step: step["upto"] <= left)), none)
+        limit = F.struct((-octave["minus"]).alias("octave"), last["limit"].alias("limit"))
+        return F.struct((left - last["upto"]).alias("left"), F.concat(state["limits"], F.array(limit)).alias("limits"))
+
+    start = F.struct((F.col("target") - F.col("due")).alias("left"), F.array().cast("array<struct<octave:int,limit:int>>").alias("limits"))
+    return sources.select("source_no", F.map_from_entries(F.aggregate("octaves", start, take)["limits"]).alias("limits"))
+
+
+def copy_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
+    """One row for each source of ``docs`` with all that decides how often its documents are taken."""
+    measured = written(_measured(docs.select("doc_id", "text", "source")).drop("doc"), "sizes")
+    sources = written(source_targets(measured, weights, total_share), "sources")
+    numbered = measured.join(sources.select(F.col("source").alias("s"), "source_no"), F.col("source").eqNullSafe(F.col("s")))
+    classes = written(numbered.groupBy("source_no", "size").agg(F.count("*").alias("rows")), "classes")
+    plan = written(sources.join(balance(classes, sources), "source_no", "left"), "rates")
+    return written(plan.join(_limits(_rated(measured, plan)), "source_no", "left"), "plan")
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE) -> DataFrame:
+    """Copies of each row of ``docs`` (``doc_id, text, source``) that bring every source to its target.
+
+    Returns ``doc_id, size, source_size, target, taken, copies, rate``: words of the text, of the
+    source, wanted of the source, taken from the document, whole copies and the rate they round.
+    A null text has no words; documents without words keep one copy and take nothing. Reruns choose
+    the same documents, and rows equal in id, text and source get equally many copies."""
+    rated = _rated(_measured(docs.select("doc_id", "text", "source")), copy_plan(docs, weights, total_share)).withColumn("copies", _copies())
+    return rated.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it. Rows that share an id take
-    the copies of the first; rows without an id stay once."""
-    copies = mix(docs).groupBy("doc_id").agg(F.min("copies").alias("copies")).where("doc_id IS NOT NULL")
-    # The space keeps this name apart from any column of the documents.
-    copies = written(copies.withColumnRenamed("copies", "mix copies"), "copies")
-    joined = docs.join(copies, "doc_id", "left")
-    repeated = F.explode(F.array_repeat(F.lit(0), F.coalesce("mix copies", F.lit(1)).cast("int")))
-    return joined.select(*docs.columns, repeated.alias("mix copies")).drop("mix copies")
+    """``docs`` with each row repeated as often as the mix takes it, all columns as they were."""
+    rated = _rated(_measured(docs), copy_plan(docs))
+    return rated.select("doc", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
