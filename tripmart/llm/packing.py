@@ -15,7 +15,6 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,12 +71,6 @@ class WordIds:
         return b"".join(map(self.seen.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordIds:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordIds(path)
-
-
 @dataclass(frozen=True)
 class Rounds:
     """How queues of ``ends[q + 1] - ends[q]`` tokens are dealt to ``count`` sequences."""
@@ -109,7 +102,9 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("origin"), "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, before = _word_ids(tokenizer), TaskContext.get().partitionId(), {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        # Made anew by every task, so that idle workers don't keep the words.
+        words, part, before = WordIds(tokenizer), TaskContext.get().partitionId(), {}
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 piece = batch.slice(at, 500)
