@@ -177,6 +177,33 @@ def test_language_model(docs, empty):
     assert language_model.score(empty, empty).count() == 0 and language_model.score(docs, empty).count() == len(tokens)
 
 
+def test_language_model_in_several_rounds(docs, monkeypatch):
+    """Repeated rows keep a score each, however many rounds add up. Filters of other sizes err elsewhere."""
+    twice = docs.unionByName(docs.where("doc_id % 5 = 0")).select("doc_id", "text")
+    whole = sorted(map(tuple, language_model.score(twice, docs).collect()))
+    monkeypatch.setattr(language_model, "PART_CHARS", 5_000)
+    monkeypatch.setattr(language_model, "ROUND_BYTES", 15_000)
+    assert len(list(language_model.train(docs))) > 2
+    parts = sorted(map(tuple, language_model.score(twice, docs).collect()))
+    assert len(parts) == len(whole) == twice.count()
+    for a, b in zip(whole, parts):
+        assert a[:4] == b[:4] and math.isclose(a[4], b[4], rel_tol=1e-9) and math.isclose(a[5], b[5], rel_tol=0.03, abs_tol=0.2)
+
+
+def test_chances_of_all_words_add_up_to_one(spark):
+    """Made-up texts: a few words are very frequent, most occur once."""
+    rng = np.random.default_rng(3)
+    rows = [(" ".join(f"w{min(x, 10**6)}" for x in rng.zipf(1.3, 400)),) for _ in range(800)]
+    (model,) = language_model.train(spark.createDataFrame(rows, "text string"))
+    assert len(model.known) > 15_000
+    unseen = np.array([12345], np.uint64)
+    tokens = np.concatenate([model.known, unseen])
+    by_count = np.argsort(-model.counts)
+    contexts = model.known[by_count[[*range(20), *range(20, len(by_count), len(by_count) // 40)]]]
+    sums = [model.chances(np.full(len(tokens), u), tokens)[2].sum() for u in [*contexts, *unseen]]
+    assert max(abs(x - 1) for x in sums) < 0.05
+
+
 def test_personal_data_matches_plain_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",

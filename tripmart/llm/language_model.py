@@ -1,13 +1,15 @@
 """Scoring text with a word-pair language model kept in log-frequency Bloom filters.
 
-A filter holds a count as a number of levels: a count c has 1 + floor(2 log2 c) of them, and each
-level of each n-gram is a key of its own. Asking for level 1, 2 and so on until one is missing
-gives the count back to within a factor of the square root of 2; an n-gram that never occurred
-misses level 1, but for a few false hits.
+A filter holds a count as a number of levels, exact up to 20 and a twentieth apart above. Each level
+of each n-gram is a key of its own. Asking for level 1, 2 and so on until one is missing gives
+the count back.
 
 The chance of word v after word u mixes the pair's share of u's occurrences with v's own share,
 trusting pairs more the more often u was seen. All words never seen are one class, whose share is
-that of the words seen once.
+that of the words seen once. After any word, the chances of all words and of that class add up to
+1, within the error of the quantised counts. For that, pairs that never occurred may rarely look
+as if they had: there are as many of them after each word as there are words, most of them rare.
+So the rarer v is, the more probes a pair that ends in it must pass.
 
 Counting and building run by parts, each holding the words of a range of hashes and the pairs
 that end in them. Scoring sends filters to the workers in rounds of bounded size and adds up what
@@ -30,8 +32,13 @@ from tripmart.llm.tables import read_table, written
 
 # The hash of the token that ends every text; it also stands before the first word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
-PROBES = 4
-BITS_PER_KEY = 6
+# The lowest count of each level.
+LEVELS = np.unique(np.ceil(1.05 ** np.arange(800) - 1e-9))
+LEVEL_COUNTS = np.concatenate([[0], (LEVELS[:-1] + LEVELS[1:] - 1) / 2, LEVELS[-1:]])
+# Probes of a single word's first level, and of the levels after it.
+WORD_PROBES = 14
+LOW_LEVEL_PROBES = 10
+HIGH_LEVEL_PROBES = 6
 # Characters whose n-grams are counted together as one part, n-grams held before they are sent on,
 # and bytes of filters and counts sent to the workers at a time.
 PART_CHARS = 8_000_000
@@ -41,6 +48,18 @@ PAIR_SHARE = 0.9
 PAIR_DOUBT = 4.0
 
 
+def _probes(level: int, first: np.ndarray) -> np.ndarray:
+    """How many bits stand for a level of each key: ``first`` for level 1; a wrong step up matters
+    less the higher the count."""
+    return first if level == 1 else np.full(len(first), LOW_LEVEL_PROBES if level < 20 else HIGH_LEVEL_PROBES)
+
+
+def _places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key's first bit on a circle of 2**64, and the step to the next ones."""
+    place = scramble(keys + np.uint64(level * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
+    return place, scramble(place + np.uint64(1))
+
+
 @dataclass
 class LogFrequencyFilter:
     """Quantised counts of n-grams by 64-bit key. Each part has its own stretch of the bits."""
@@ -49,33 +68,49 @@ class LogFrequencyFilter:
     sizes: np.ndarray
     bits: np.ndarray
 
-    @staticmethod
-    def positions(keys: np.ndarray, level: int, probe: int, sizes: np.ndarray | np.uint64) -> np.ndarray:
-        return scramble(keys + np.uint64((PROBES * level + probe + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)) % sizes
-
     @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The packed bits of one part."""
-        levels = 1 + np.floor(2 * np.log2(counts) + 1e-9).astype(np.int64)
-        size = max(64, -(-int(levels.sum()) * BITS_PER_KEY // 8) * 8)
+    def build(cls, keys: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The packed bits of one part, about half of them set. ``first`` are the keys' probes for level 1."""
+        levels = np.searchsorted(LEVELS, counts, "right")
+        by = np.argsort(-levels, kind="stable")
+        keys, levels, first = keys[by], levels[by], first[by]
+        reach = np.searchsorted(-levels, -np.arange(1, levels.max(initial=0) + 1), "right")
+        used = sum(int(_probes(level, first[:n]).sum()) for level, n in enumerate(reach, 1))
+        size = max(1 << 10, -(-int(used / np.log(2)) // 8) * 8)
         bits = np.zeros(size, bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            reach = keys[levels >= level]
-            for probe in range(PROBES):
-                bits[cls.positions(reach, level, probe, np.uint64(size))] = True
+        for level, n in enumerate(reach, 1):
+            (place, step), probes = _places(keys[:n], level), _probes(level, first[:n])
+            for probe in range(int(probes.max())):
+                bits[((place >> np.uint64(32)) * np.uint64(size) >> np.uint64(32))[probes > probe]] = True
+                place += step
         return np.packbits(bits, bitorder="little")
 
-    def counts(self, keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    def counts(self, keys: np.ndarray, parts: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The count of each key by its part; 0 for keys that were never added."""
         levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
-        while len(left):
-            levels[left] = level
+        offsets, sizes = self.offsets[parts], self.sizes[parts]
+        while len(left) and level < len(LEVELS):
             level += 1
-            for probe in range(PROBES):
-                part = parts[left]
-                at = self.offsets[part] + self.positions(keys[left], level, probe, self.sizes[part]).astype(np.int64)
-                left = left[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-        return np.where(levels > 1, 2.0 ** ((levels - 0.5) / 2), levels)
+            (place, step), probes, probe, reached = _places(keys[left], level), _probes(level, first[left]), 0, []
+            while len(left):
+                at = offsets[left] + ((place >> np.uint64(32)) * sizes[left] >> np.uint64(32)).astype(np.int64)
+                hit = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+                probe += 1
+                reached.append(left[hit & (probes <= probe)])
+                more = hit & (probes > probe)
+                left, place, step, probes = left[more], place[more] + step[more], step[more], probes[more]
+            left = np.concatenate(reached)
+            levels[left] = level
+        return LEVEL_COUNTS[levels]
+
+
+@dataclass(frozen=True)
+class Totals:
+    parts: int
+    scale: int
+    tokens: int
+    distinct: int
+    once: int
 
 
 @dataclass
@@ -87,14 +122,36 @@ class Round:
     parts: tuple[int, int]
     known: np.ndarray
     counts: np.ndarray
-
-
-@dataclass(frozen=True)
-class Totals:
-    parts: int
-    tokens: int
-    distinct: int
-    once: int
+    totals: Totals
+
+    def chances(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which tokens belong to this round, their counts in training, and their chances after the
+        tokens before them. The last two hold for tokens of this round only."""
+        totals = self.totals
+        words, where = np.unique(np.concatenate([before, tokens]), return_inverse=True)
+        part = _part(words, totals.parts)
+        context = self.words.counts(words, part, np.full(len(words), WORD_PROBES))[where[: len(before)]]
+        counts = np.zeros(len(words), np.int64)
+        if len(self.known):
+            found = np.searchsorted(self.known, words).clip(max=len(self.known) - 1)
+            counts = np.where(self.known[found] == words, self.counts[found], 0)
+        counts, part = counts[where[len(before) :]], part[where[len(before) :]]
+        mine = (part >= self.parts[0]) & (part < self.parts[1])
+        keys, first, where = np.unique(_pair(before, tokens), return_index=True, return_inverse=True)
+        ask = np.flatnonzero((counts[first] > 0) & (context[first] > 0))
+        pairs = np.zeros(len(keys))
+        pairs[ask] = self.pairs.counts(keys[ask], part[first[ask]], _pair_probes(counts[first[ask]], totals.scale))
+        unseen = (totals.once + 0.5) / (totals.tokens + 1) if totals.tokens else 1.0
+        alone = np.where(counts > 0, (1 - unseen) * counts / max(totals.tokens, 1), unseen)
+        trust = PAIR_SHARE / (context + PAIR_DOUBT)
+        return mine, counts, trust * np.minimum(pairs[where], context) + (1 - trust * context) * alone
+
+
+def _pair_probes(counts: np.ndarray, scale: int) -> np.ndarray:
+    """Probes for the first level of pairs, by the count of the word that ends them. All words
+    together then have less than one false hit after 256 words, as ``scale`` is at least
+    the number of tokens."""
+    return 8 + np.ceil(np.log2(np.maximum(scale / counts, 1))).astype(np.int64)
 
 
 def _part(words: np.ndarray, parts: int) -> np.ndarray:
@@ -113,20 +170,26 @@ def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return scramble(before * np.uint64(0xD6E8FEB86659FD93) + token)
 
 
-def count_ngrams(docs: DataFrame, parts: int) -> DataFrame:
+def count_ngrams(docs: DataFrame, parts: int, scale: int) -> DataFrame:
     """Per part: the hashes and counts of its words, the filters of its words and pairs, and how
     many words occur once."""
+    fields = {"words": np.uint64, "counts": np.uint32, "endings": np.uint32, "pairs": np.uint64, "pair_counts": np.uint32}
 
     def packed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         tokens, before = (np.concatenate(x) for x in zip(*held))
         words, counts = np.unique(tokens, return_counts=True)
         pairs, first, pair_counts = np.unique(_pair(before, tokens), return_index=True, return_counts=True)
-        for order, keys, number, owner in ((1, words, counts, _part(words, parts)), (2, pairs, pair_counts, _part(tokens[first], parts))):
-            by = np.argsort(owner, kind="stable")
-            cuts = np.searchsorted(owner[by], np.arange(parts + 1))
-            rows = [(p, order, keys[by[a:b]].tobytes(), number[by[a:b]].astype(np.uint32).tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "n", "keys", "counts"])
+        # Pairs stand in the order of the words that end them, so one number a word tells them apart.
+        ends = tokens[first]
+        by = np.argsort(ends)
+        endings = np.unique(ends, return_counts=True)[1]
+        columns = [x.astype(kind) for x, kind in zip((words, counts, endings, pairs[by], pair_counts[by]), fields.values())]
+        cuts = np.searchsorted(_part(words, parts), np.arange(parts + 1))
+        pair_cuts = np.concatenate([[0], np.cumsum(endings)])[cuts]
+        for part in np.flatnonzero(np.diff(cuts)):
+            ranges = [cuts[part : part + 2]] * 3 + [pair_cuts[part : part + 2]] * 2
+            row = [pa.array([x[a:b].tobytes()], pa.binary()) for x, (a, b) in zip(columns, ranges)]
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *row], ["part", *fields])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -141,18 +204,19 @@ def count_ngrams(docs: DataFrame, parts: int) -> DataFrame:
         if held:
             yield from packed(held)
 
-    def summed(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        keys, where = np.unique(np.frombuffer(b"".join(rows["keys"]), np.uint64), return_inverse=True)
-        return keys, np.bincount(where, np.frombuffer(b"".join(rows["counts"]), np.uint32), len(keys)).astype(np.int64)
-
     def build(rows: pd.DataFrame) -> pd.DataFrame:
-        words, counts = summed(rows[rows["n"] == 1])
-        filters = [LogFrequencyFilter.build(*x).tobytes() for x in ((words, counts), summed(rows[rows["n"] == 2]))]
-        row = [int(rows["part"].iloc[0]), words.tobytes(), counts.tobytes(), *filters, int(counts.sum()), len(counts), int((counts == 1).sum())]
+        words, counts, endings, pairs, pair_counts = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in fields.items())
+        known, where = np.unique(words, return_inverse=True)
+        total = np.bincount(where, counts, len(known)).astype(np.int64)
+        keys, first, same = np.unique(pairs, return_index=True, return_inverse=True)
+        probes = _pair_probes(total[np.repeat(where, endings)[first]], scale)
+        word_bits = LogFrequencyFilter.build(known, total, np.full(len(known), WORD_PROBES))
+        pair_bits = LogFrequencyFilter.build(keys, np.bincount(same, pair_counts, len(keys)), probes)
+        row = [int(rows["part"].iloc[0]), *(x.tobytes() for x in (known, total, word_bits, pair_bits)), int(total.sum()), len(total), int((total == 1).sum())]
         return pd.DataFrame([row], columns=["part", "known", "counts", "words", "pairs", "tokens", "distinct", "once"])
 
     kinds = "part long, known binary, counts binary, words binary, pairs binary, tokens long, distinct long, once long"
-    gathered = docs.select("text").mapInArrow(gather, "part long, n int, keys binary, counts binary")
+    gathered = docs.select("text").mapInArrow(gather, "part long, " + ", ".join(f"{c} binary" for c in fields))
     return gathered.groupBy("part").applyInPandas(build, kinds)
 
 
@@ -165,31 +229,33 @@ def _filter(column: pa.ChunkedArray, owners: np.ndarray, parts: int) -> LogFrequ
     return LogFrequencyFilter(offsets, sizes, np.concatenate(pieces))
 
 
-def score(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Log10 probabilities of all rows of ``docs`` (``doc_id``, ``text``) under the model of ``training``.
-
-    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``; ``base_score`` is that of
-    single words with half a count added to each and to the class of unseen words. A null text is
-    empty and has only its end. Without training rows every token is unseen."""
-    spark = docs.sparkSession
-    chars = training.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 1 + chars // PART_CHARS
-    model = written(count_ngrams(training, parts), "ngrams")
+def train(training: DataFrame) -> Iterator[Round]:
+    """The model of ``training`` (``text``), in rounds of bounded size."""
+    size = training.agg(F.sum(F.length("text")), F.count("*")).first()
+    parts, scale = 1 + (size[0] or 0) // PART_CHARS, (size[0] or 0) + size[1]
+    model = written(count_ngrams(training, parts, scale), "ngrams")
     sums = model.agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first()
-    totals = Totals(parts, *(x or 0 for x in sums))
+    totals = Totals(parts, scale, *(x or 0 for x in sums))
 
     sizes = model.select("part", (F.length("known") + F.length("counts") + F.length("pairs")).alias("size")).orderBy("part").toPandas()
     turn = (sizes["size"].cumsum() // ROUND_BYTES).to_numpy()
     bounds = [0, *(sizes["part"].to_numpy()[np.flatnonzero(np.diff(turn)) + 1]), parts]
     single = model.select("part", "words").toArrow()
     words = _filter(single["words"], single["part"].to_numpy(), parts)
-    rounds = []
     for low, high in zip(bounds, bounds[1:]):
         rows = model.where(F.col("part").between(int(low), int(high) - 1)).orderBy("part").select("part", "known", "counts", "pairs").toArrow()
         known, counts = (np.concatenate([np.empty(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in rows[c])]) for c, kind in (("known", np.uint64), ("counts", np.int64)))
-        payload = Round(words, _filter(rows["pairs"], rows["part"].to_numpy(), parts), (int(low), int(high)), known, counts)
-        rounds.append(_score_round(docs, spark.sparkContext.broadcast(payload), totals))
-        del rows, known, counts, payload
+        yield Round(words, _filter(rows["pairs"], rows["part"].to_numpy(), parts), (int(low), int(high)), known, counts, totals)
+
+
+def score(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """Log10 probabilities of all rows of ``docs`` (``doc_id``, ``text``) under the model of ``training``.
+
+    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``; ``base_score`` is that of
+    single words with half a count added to each and to the class of unseen words. A null text is
+    empty and has only its end. Without training rows every token is unseen."""
+    context = docs.sparkSession.sparkContext
+    rounds = [_score_round(docs, context.broadcast(model), model.totals) for model in train(training)]
     if len(rounds) == 1:
         return rounds[0].drop("text_hash")
     scored = rounds[0]
@@ -205,29 +271,14 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 def _score_round(docs: DataFrame, shared, totals: Totals) -> DataFrame:
     """The part of each row's scores that is due to the words of one round."""
     mass = totals.tokens + 0.5 * (totals.distinct + 1)
-    unseen = max(totals.once, 0.5) / max(totals.tokens, 1)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             for at, data, offsets in text_chunks(batch.column(1)):
                 tokens, before, rows = _tokens(data, offsets)
-                distinct, where = np.unique(tokens, return_inverse=True)
-                part = _part(distinct, totals.parts)
-                mine = ((part >= model.parts[0]) & (part < model.parts[1]))[where]
-                counts = np.zeros(len(distinct))
-                if len(model.known):
-                    found = np.searchsorted(model.known, distinct).clip(max=len(model.known) - 1)
-                    counts = np.where(model.known[found] == distinct, model.counts[found], 0)
-                rough = model.words.counts(distinct, part)
-                alone = np.where(counts > 0, (1 - unseen) * rough / max(totals.tokens, 1), unseen)[where]
-                context = np.concatenate([rough[where[-1:]], rough[where[:-1]]])
-                pairs = np.minimum(model.pairs.counts(_pair(before, tokens), part[where]), context)
-                pairs[counts[where] == 0] = 0
-                trust = PAIR_SHARE / (context + PAIR_DOUBT)
-                chance = trust * pairs + (1 - trust * context) * alone
-                base = np.log10((counts + 0.5) / mass)[where]
-                sums = [np.add.reduceat(np.where(mine, x, 0), rows[:-1]) for x in (counts[where] > 0, base, np.log10(chance))]
+                mine, counts, chances = shared.value.chances(before, tokens)
+                base = np.log10((counts + 0.5) / mass)
+                sums = [np.add.reduceat(np.where(mine, x, 0), rows[:-1]) for x in (counts > 0, base, np.log10(chances))]
                 hashes = np.add.reduceat(tokens * (np.arange(len(tokens), dtype=np.uint64) - np.repeat(rows[:-1], np.diff(rows)).astype(np.uint64) + np.uint64(1)), rows[:-1])
                 columns = [batch.column(0).slice(at, len(rows) - 1), pa.array(hashes.view(np.int64)), pa.array(np.diff(rows)), pa.array(sums[0].astype(np.int64))]
                 columns += [pa.array(np.full(len(rows) - 1, totals.tokens)), pa.array(sums[1]), pa.array(sums[2])]
