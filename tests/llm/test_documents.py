@@ -280,6 +280,15 @@ def test_urls_against_plain_rule_matching(spark):
         assert (r.rule, r.verdict) == (rule, rules.get(rule, "allow"))
 
 
+def test_hosts_of_very_many_labels(spark):
+    """Made-up addresses of half a megabyte; each would have 250,000 endings."""
+    rules = spark.createDataFrame([("net/es/", "block"), ("www.example.com/", "allow")], "key string, verdict string")
+    pages = spark.createDataFrame([(1, "http://" + "a." * 250_000 + "net/es/x"), (2, "http://" + "." * 500_000)], "page_id long, url string")
+    judged = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
+    assert judged == {1: ("net/es/", "block"), 2: (None, "allow")}
+    assert url_filter.judge_urls(pages.where("page_id > 2"), rules).count() == 0
+
+
 def test_texts_that_share_an_id_are_separate_documents(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     rows = [(5, a), (5, b), (9, a), (9, c), (9, c), (None, a)]

@@ -106,9 +106,10 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def rule_keys(host: str, path: str, lengths: tuple[int, ...]) -> list[str]:
-    """Every rule that could cover a URL, longest first."""
-    labels = host.split(".") if host else []
+def rule_keys(host: str, path: str, lengths: tuple[int, ...], depth: int) -> list[str]:
+    """Every rule that could cover a URL, longest first. No rule's host has more than ``depth``
+    labels, so a host of very many labels has no more keys than others."""
+    labels = host.rsplit(".", depth)[-depth:] if host else []
     endings = [".".join(labels[i:]) for i in range(len(labels))]
     keys = [(len(end) + n, len(end), end + path[:n]) for end in endings if end for n in lengths if n <= len(path)]
     return [key for _, _, key in sorted(keys, reverse=True)]
@@ -123,11 +124,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id") -> Data
     spark = pages.sparkSession
     host, path = url_parts(F.col("url"))
     urls = pages.select(F.col(key).alias("id"), host.alias("host"), path.alias("path"))
-    lengths = tuple(sorted(r[0] for r in rules.select(F.length("key") - F.length(F.substring_index("key", "/", 1))).distinct().collect()))
+    listed_host = F.substring_index("key", "/", 1)
+    lengths = tuple(sorted(r[0] for r in rules.select(F.length("key") - F.length(listed_host)).distinct().collect()))
+    depth = rules.agg(F.max(F.size(F.split(listed_host, r"\.")))).first()[0] or 1
 
     def candidates(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield pd.DataFrame({"key": list({k for h, p in zip(part["host"], part["path"]) for k in rule_keys(h, p, lengths)})}, dtype=object)
+            yield pd.DataFrame({"key": list({k for h, p in zip(part["host"], part["path"]) for k in rule_keys(h, p, lengths, depth)})}, dtype=object)
 
     universe = written(urls.select("host", "path").mapInPandas(candidates, "key string").distinct(), "universe")
     rules = written(rules, "rules")
@@ -139,7 +142,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id") -> Data
 
     def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rule = [next((k for k in rule_keys(h, p, lengths) if k in listed.value), None) for h, p in zip(part["host"], part["path"])]
+            rule = [next((k for k in rule_keys(h, p, lengths, depth) if k in listed.value), None) for h, p in zip(part["host"], part["path"])]
             verdict = ["block" if r is not None and r in blocked.value else "allow" for r in rule]
             yield part.assign(rule=pd.Series(rule, dtype=object, index=part.index), verdict=verdict)
 
