@@ -1,8 +1,9 @@
 """Scoring text with a word-pair language model kept in log-frequency Bloom filters.
 
-A filter holds a count as a number of levels, exact up to 20 and a twentieth apart above. Each level
-of each n-gram is a key of its own. Asking for level 1, 2 and so on until one is missing gives
-the count back.
+A filter holds a count as its power of two and the five binary digits that follow, so counts are
+exact up to 64 and within a sixtieth above. Each power up to the count's own is a key, and each
+digit that is 1. Asking for one power after the other until one is missing, and then for the
+digits, gives the count back.
 
 The chance of word v after word u mixes the pair's share of u's occurrences with v's own share,
 trusting pairs more the more often u was seen. All words never seen are one class, whose share is
@@ -32,31 +33,22 @@ from tripmart.llm.tables import read_table, written
 
 # The hash of the token that ends every text; it also stands before the first word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
-# The lowest count of each level.
-LEVELS = np.unique(np.ceil(1.05 ** np.arange(800) - 1e-9))
-LEVEL_COUNTS = np.concatenate([[0], (LEVELS[:-1] + LEVELS[1:] - 1) / 2, LEVELS[-1:]])
-# Probes of a single word's first level, and of the levels after it.
-WORD_PROBES = 14
-LOW_LEVEL_PROBES = 10
-HIGH_LEVEL_PROBES = 6
+DIGITS = 5
+# Probes of a single word's first power, and of all powers and digits after the first.
+WORD_PROBES = 12
+MORE_PROBES = 12
 # Characters whose n-grams are counted together as one part, n-grams held before they are sent on,
 # and bytes of filters and counts sent to the workers at a time.
 PART_CHARS = 8_000_000
 HELD_NGRAMS = 4_000_000
-ROUND_BYTES = 256_000_000
+ROUND_BYTES = 128_000_000
 PAIR_SHARE = 0.9
 PAIR_DOUBT = 4.0
 
 
-def _probes(level: int, first: np.ndarray) -> np.ndarray:
-    """How many bits stand for a level of each key: ``first`` for level 1; a wrong step up matters
-    less the higher the count."""
-    return first if level == 1 else np.full(len(first), LOW_LEVEL_PROBES if level < 20 else HIGH_LEVEL_PROBES)
-
-
 def _places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The place of each key's first bit on a circle of 2**64, and the step to the next ones."""
-    place = scramble(keys + np.uint64(level * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
+    place = scramble(keys + np.uint64((level + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
     return place, scramble(place + np.uint64(1))
 
 
@@ -70,38 +62,51 @@ class LogFrequencyFilter:
 
     @classmethod
     def build(cls, keys: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The packed bits of one part, about half of them set. ``first`` are the keys' probes for level 1."""
-        levels = np.searchsorted(LEVELS, counts, "right")
-        by = np.argsort(-levels, kind="stable")
-        keys, levels, first = keys[by], levels[by], first[by]
-        reach = np.searchsorted(-levels, -np.arange(1, levels.max(initial=0) + 1), "right")
-        used = sum(int(_probes(level, first[:n]).sum()) for level, n in enumerate(reach, 1))
+        """The packed bits of one part, about half of them set. ``first`` are the keys' probes for
+        the first power."""
+        fraction, power = np.frexp(counts)
+        digits = ((2 * fraction - 1) * (1 << DIGITS)).astype(np.int64)
+        held = {level: np.flatnonzero(power > level) for level in range(int(power.max(initial=0)))}
+        held |= {-1 - digit: np.flatnonzero(digits >> digit & 1) for digit in range(DIGITS)}
+        used = int(first.sum()) + MORE_PROBES * sum(len(x) for level, x in held.items() if level)
         size = max(1 << 10, -(-int(used / np.log(2)) // 8) * 8)
         bits = np.zeros(size, bool)
-        for level, n in enumerate(reach, 1):
-            (place, step), probes = _places(keys[:n], level), _probes(level, first[:n])
-            for probe in range(int(probes.max())):
+        for level, at in held.items():
+            place, step = _places(keys[at], level)
+            probes = first[at] if level == 0 else np.full(len(at), MORE_PROBES)
+            for probe in range(int(probes.max(initial=0))):
                 bits[((place >> np.uint64(32)) * np.uint64(size) >> np.uint64(32))[probes > probe]] = True
                 place += step
         return np.packbits(bits, bitorder="little")
 
+    def holds(self, keys: np.ndarray, parts: np.ndarray, level: int, probes: np.ndarray) -> np.ndarray:
+        """Which keys have all their bits of a level set."""
+        (place, step), left, probe = _places(keys, level), np.arange(len(keys)), 0
+        offsets, sizes, found = self.offsets[parts], self.sizes[parts], np.zeros(len(keys), bool)
+        while len(left):
+            at = offsets[left] + ((place[left] >> np.uint64(32)) * sizes[left] >> np.uint64(32)).astype(np.int64)
+            left = left[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            probe += 1
+            done = probes[left] <= probe
+            found[left[done]] = True
+            left = left[~done]
+            place[left] += step[left]
+        return found
+
     def counts(self, keys: np.ndarray, parts: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The count of each key by its part; 0 for keys that were never added."""
-        levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
-        offsets, sizes = self.offsets[parts], self.sizes[parts]
-        while len(left) and level < len(LEVELS):
+        powers, left, level = np.full(len(keys), -1), np.arange(len(keys)), 0
+        while len(left) and level < 63:
+            left = left[self.holds(keys[left], parts[left], level, first[left] if level == 0 else np.full(len(left), MORE_PROBES))]
+            powers[left] = level
             level += 1
-            (place, step), probes, probe, reached = _places(keys[left], level), _probes(level, first[left]), 0, []
-            while len(left):
-                at = offsets[left] + ((place >> np.uint64(32)) * sizes[left] >> np.uint64(32)).astype(np.int64)
-                hit = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-                probe += 1
-                reached.append(left[hit & (probes <= probe)])
-                more = hit & (probes > probe)
-                left, place, step, probes = left[more], place[more] + step[more], step[more], probes[more]
-            left = np.concatenate(reached)
-            levels[left] = level
-        return LEVEL_COUNTS[levels]
+        digits = np.zeros(len(keys), np.int64)
+        for digit in range(DIGITS):
+            # A count below 2**n has no more than n - 1 digits after its first.
+            at = np.flatnonzero(powers >= DIGITS - digit)
+            digits[at] += self.holds(keys[at], parts[at], -1 - digit, np.full(len(at), MORE_PROBES)).astype(np.int64) << digit
+        lowest = 2.0**powers * (1 + digits / (1 << DIGITS))
+        return np.where(powers < 0, 0, lowest + (2.0 ** np.maximum(powers - DIGITS, 0) - 1) / 2)
 
 
 @dataclass(frozen=True)
@@ -242,10 +247,14 @@ def train(training: DataFrame) -> Iterator[Round]:
     bounds = [0, *(sizes["part"].to_numpy()[np.flatnonzero(np.diff(turn)) + 1]), parts]
     single = model.select("part", "words").toArrow()
     words = _filter(single["words"], single["part"].to_numpy(), parts)
-    for low, high in zip(bounds, bounds[1:]):
+
+    def load(low: int, high: int) -> Round:
         rows = model.where(F.col("part").between(int(low), int(high) - 1)).orderBy("part").select("part", "known", "counts", "pairs").toArrow()
         known, counts = (np.concatenate([np.empty(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in rows[c])]) for c, kind in (("known", np.uint64), ("counts", np.int64)))
-        yield Round(words, _filter(rows["pairs"], rows["part"].to_numpy(), parts), (int(low), int(high)), known, counts, totals)
+        return Round(words, _filter(rows["pairs"], rows["part"].to_numpy(), parts), (int(low), int(high)), known, counts, totals)
+
+    # Each round is freed once it is sent.
+    yield from map(load, bounds, bounds[1:])
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -255,7 +264,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     single words with half a count added to each and to the class of unseen words. A null text is
     empty and has only its end. Without training rows every token is unseen."""
     context = docs.sparkSession.sparkContext
-    rounds = [_score_round(docs, context.broadcast(model), model.totals) for model in train(training)]
+    rounds = list(map(lambda model: _score_round(docs, context.broadcast(model), model.totals), train(training)))
     if len(rounds) == 1:
         return rounds[0].drop("text_hash")
     scored = rounds[0]
