@@ -200,7 +200,7 @@ def test_chances_of_all_words_add_up_to_one(spark):
     tokens = np.concatenate([model.known, unseen])
     by_count = np.argsort(-model.counts)
     contexts = model.known[by_count[[*range(20), *range(20, len(by_count), len(by_count) // 40)]]]
-    sums = [model.chances(np.full(len(tokens), u), tokens)[2].sum() for u in [*contexts, *unseen]]
+    sums = [model.chances(np.full(len(tokens), u), tokens)[1].sum() for u in [*contexts, *unseen]]
     assert max(abs(x - 1) for x in sums) < 0.05
 
 

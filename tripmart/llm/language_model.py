@@ -34,20 +34,27 @@ from tripmart.llm.tables import read_table, written
 # The hash of the token that ends every text; it also stands before the first word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
 DIGITS = 5
+# A probe asks one 64-bit word of a filter for about six bits at once; in a filter that is half
+# full it lets one key in 45 or more pass that was never added.
+MASK_BITS = 6
+PROBE_STRENGTH = 5.5
+MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(11).integers(0, 64, (1 << 16, MASK_BITS), dtype=np.uint64), axis=1)
 # Probes of a single word's first power, and of all powers and digits after the first.
-WORD_PROBES = 12
-MORE_PROBES = 12
+WORD_PROBES = 3
+MORE_PROBES = 2
 # Characters whose n-grams are counted together as one part, n-grams held before they are sent on,
 # and bytes of filters and counts sent to the workers at a time.
 PART_CHARS = 8_000_000
 HELD_NGRAMS = 4_000_000
-ROUND_BYTES = 128_000_000
+ROUND_BYTES = 64_000_000
+# Bytes of text scored at a time; a pair that repeats among them is looked up once.
+SCORED_BYTES = 1 << 19
 PAIR_SHARE = 0.9
 PAIR_DOUBT = 4.0
 
 
 def _places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each key's first bit on a circle of 2**64, and the step to the next ones."""
+    """The place of each key's first probe on a circle of 2**64, and the step to the next ones."""
     place = scramble(keys + np.uint64((level + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF))
     return place, scramble(place + np.uint64(1))
 
@@ -62,30 +69,31 @@ class LogFrequencyFilter:
 
     @classmethod
     def build(cls, keys: np.ndarray, counts: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The packed bits of one part, about half of them set. ``first`` are the keys' probes for
+        """The bits of one part, about half of them set. ``first`` are the keys' probes for
         the first power."""
         fraction, power = np.frexp(counts)
         digits = ((2 * fraction - 1) * (1 << DIGITS)).astype(np.int64)
         held = {level: np.flatnonzero(power > level) for level in range(int(power.max(initial=0)))}
         held |= {-1 - digit: np.flatnonzero(digits >> digit & 1) for digit in range(DIGITS)}
         used = int(first.sum()) + MORE_PROBES * sum(len(x) for level, x in held.items() if level)
-        size = max(1 << 10, -(-int(used / np.log(2)) // 8) * 8)
-        bits = np.zeros(size, bool)
+        bits = np.zeros(16 + int(used * MASK_BITS / np.log(2) / 64), np.uint64)
         for level, at in held.items():
             place, step = _places(keys[at], level)
             probes = first[at] if level == 0 else np.full(len(at), MORE_PROBES)
             for probe in range(int(probes.max(initial=0))):
-                bits[((place >> np.uint64(32)) * np.uint64(size) >> np.uint64(32))[probes > probe]] = True
+                asked = place[probes > probe]
+                np.bitwise_or.at(bits, ((asked >> np.uint64(32)) * np.uint64(len(bits)) >> np.uint64(32)).astype(np.int64), MASKS[asked & np.uint64(0xFFFF)])
                 place += step
-        return np.packbits(bits, bitorder="little")
+        return bits
 
     def holds(self, keys: np.ndarray, parts: np.ndarray, level: int, probes: np.ndarray) -> np.ndarray:
         """Which keys have all their bits of a level set."""
         (place, step), left, probe = _places(keys, level), np.arange(len(keys)), 0
         offsets, sizes, found = self.offsets[parts], self.sizes[parts], np.zeros(len(keys), bool)
         while len(left):
-            at = offsets[left] + ((place[left] >> np.uint64(32)) * sizes[left] >> np.uint64(32)).astype(np.int64)
-            left = left[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            asked = place[left]
+            masks = MASKS[asked & np.uint64(0xFFFF)]
+            left = left[self.bits[offsets[left] + ((asked >> np.uint64(32)) * sizes[left] >> np.uint64(32)).astype(np.int64)] & masks == masks]
             probe += 1
             done = probes[left] <= probe
             found[left[done]] = True
@@ -129,34 +137,30 @@ class Round:
     counts: np.ndarray
     totals: Totals
 
-    def chances(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which tokens belong to this round, their counts in training, and their chances after the
-        tokens before them. The last two hold for tokens of this round only."""
+    def chances(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The counts in training of tokens of this round, and their chances after the tokens before them."""
         totals = self.totals
-        words, where = np.unique(np.concatenate([before, tokens]), return_inverse=True)
-        part = _part(words, totals.parts)
-        context = self.words.counts(words, part, np.full(len(words), WORD_PROBES))[where[: len(before)]]
-        counts = np.zeros(len(words), np.int64)
+        counts = np.zeros(len(tokens), np.int64)
         if len(self.known):
-            found = np.searchsorted(self.known, words).clip(max=len(self.known) - 1)
-            counts = np.where(self.known[found] == words, self.counts[found], 0)
-        counts, part = counts[where[len(before) :]], part[where[len(before) :]]
-        mine = (part >= self.parts[0]) & (part < self.parts[1])
+            found = np.searchsorted(self.known, tokens).clip(max=len(self.known) - 1)
+            counts = np.where(self.known[found] == tokens, self.counts[found], 0)
+        words, where = np.unique(before, return_inverse=True)
+        context = self.words.counts(words, _part(words, totals.parts), np.full(len(words), WORD_PROBES))[where]
         keys, first, where = np.unique(_pair(before, tokens), return_index=True, return_inverse=True)
         ask = np.flatnonzero((counts[first] > 0) & (context[first] > 0))
         pairs = np.zeros(len(keys))
-        pairs[ask] = self.pairs.counts(keys[ask], part[first[ask]], _pair_probes(counts[first[ask]], totals.scale))
+        pairs[ask] = self.pairs.counts(keys[ask], _part(tokens[first[ask]], totals.parts), _pair_probes(counts[first[ask]], totals.scale))
         unseen = (totals.once + 0.5) / (totals.tokens + 1) if totals.tokens else 1.0
         alone = np.where(counts > 0, (1 - unseen) * counts / max(totals.tokens, 1), unseen)
         trust = PAIR_SHARE / (context + PAIR_DOUBT)
-        return mine, counts, trust * np.minimum(pairs[where], context) + (1 - trust * context) * alone
+        return counts, trust * np.minimum(pairs[where], context) + (1 - trust * context) * alone
 
 
 def _pair_probes(counts: np.ndarray, scale: int) -> np.ndarray:
-    """Probes for the first level of pairs, by the count of the word that ends them. All words
-    together then have less than one false hit after 256 words, as ``scale`` is at least
-    the number of tokens."""
-    return 8 + np.ceil(np.log2(np.maximum(scale / counts, 1))).astype(np.int64)
+    """Probes for the first power of pairs, by the count of the word that ends them. All words
+    together then have less than one false hit after 128 words, as ``scale`` is at least the
+    number of tokens."""
+    return np.ceil((7 + np.log2(np.maximum(scale / counts, 1))) / PROBE_STRENGTH).astype(np.int64)
 
 
 def _part(words: np.ndarray, parts: int) -> np.ndarray:
@@ -226,11 +230,11 @@ def count_ngrams(docs: DataFrame, parts: int, scale: int) -> DataFrame:
 
 
 def _filter(column: pa.ChunkedArray, owners: np.ndarray, parts: int) -> LogFrequencyFilter:
-    """One filter from the bits of several parts; parts without any have 64 empty bits."""
-    pieces = [np.zeros(8, np.uint8), *(np.frombuffer(x.as_buffer(), np.uint8) for x in column)]
+    """One filter from the bits of several parts; parts without any have one empty word."""
+    pieces = [np.zeros(1, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in column)]
     ends = np.cumsum([len(x) for x in pieces])
-    offsets, sizes = np.zeros(parts, np.int64), np.full(parts, 64, np.uint64)
-    offsets[owners], sizes[owners] = 8 * ends[:-1], 8 * np.diff(ends)
+    offsets, sizes = np.zeros(parts, np.int64), np.ones(parts, np.uint64)
+    offsets[owners], sizes[owners] = ends[:-1], np.diff(ends)
     return LogFrequencyFilter(offsets, sizes, np.concatenate(pieces))
 
 
@@ -249,8 +253,9 @@ def train(training: DataFrame) -> Iterator[Round]:
     words = _filter(single["words"], single["part"].to_numpy(), parts)
 
     def load(low: int, high: int) -> Round:
-        rows = model.where(F.col("part").between(int(low), int(high) - 1)).orderBy("part").select("part", "known", "counts", "pairs").toArrow()
-        known, counts = (np.concatenate([np.empty(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in rows[c])]) for c, kind in (("known", np.uint64), ("counts", np.int64)))
+        rows = model.where(F.col("part").between(int(low), int(high) - 1)).select("part", "known", "counts", "pairs").toArrow()
+        order = np.argsort(rows["part"].to_numpy())
+        known, counts = (np.concatenate([np.empty(0, kind), *(np.frombuffer(rows[c][int(i)].as_buffer(), kind) for i in order)]) for c, kind in (("known", np.uint64), ("counts", np.int64)))
         return Round(words, _filter(rows["pairs"], rows["part"].to_numpy(), parts), (int(low), int(high)), known, counts, totals)
 
     # Each round is freed once it is sent.
@@ -283,11 +288,15 @@ def _score_round(docs: DataFrame, shared, totals: Totals) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, data, offsets in text_chunks(batch.column(1)):
+            for at, data, offsets in text_chunks(batch.column(1), SCORED_BYTES):
                 tokens, before, rows = _tokens(data, offsets)
-                mine, counts, chances = shared.value.chances(before, tokens)
-                base = np.log10((counts + 0.5) / mass)
-                sums = [np.add.reduceat(np.where(mine, x, 0), rows[:-1]) for x in (counts > 0, base, np.log10(chances))]
+                model = shared.value
+                part = _part(tokens, totals.parts)
+                mine = np.flatnonzero((part >= model.parts[0]) & (part < model.parts[1]))
+                counts, chances = model.chances(before[mine], tokens[mine])
+                values = np.zeros((3, len(tokens)))
+                values[:, mine] = counts > 0, np.log10((counts + 0.5) / mass), np.log10(chances)
+                sums = np.add.reduceat(values, rows[:-1], axis=1)
                 hashes = np.add.reduceat(tokens * (np.arange(len(tokens), dtype=np.uint64) - np.repeat(rows[:-1], np.diff(rows)).astype(np.uint64) + np.uint64(1)), rows[:-1])
                 columns = [batch.column(0).slice(at, len(rows) - 1), pa.array(hashes.view(np.int64)), pa.array(np.diff(rows)), pa.array(sums[0].astype(np.int64))]
                 columns += [pa.array(np.full(len(rows) - 1, totals.tokens)), pa.array(sums[1]), pa.array(sums[2])]
