@@ -269,7 +269,15 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     single words with half a count added to each and to the class of unseen words. A null text is
     empty and has only its end. Without training rows every token is unseen."""
     context = docs.sparkSession.sparkContext
-    rounds = list(map(lambda model: _score_round(docs, context.broadcast(model), model.totals), train(training)))
+
+    def judged(model: Round) -> DataFrame:
+        shared = context.broadcast(model)
+        out = written(_score_round(docs, shared, model.totals), "scores")
+        shared.destroy()
+        return out
+
+    # The workers hold the filters of one round at a time.
+    rounds = list(map(judged, train(training)))
     if len(rounds) == 1:
         return rounds[0].drop("text_hash")
     scored = rounds[0]
