@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tripmart.llm import embedding_dedup, exact_dedup, language_model, mixing, near_dedup, packing, personal_data, substring_dedup, toxicity, url_filter
+from tripmart.llm import embedding_dedup, exact_dedup, language_model, mixing, near_dedup, packing, personal_data, repeats, substring_dedup, toxicity, url_filter
 
 # The last columns have names that the jobs use inside.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, copies int, kept boolean"
@@ -110,6 +110,18 @@ def test_repeated_substrings(docs, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_single_shingles_are_left_out_of_any_number(spark, monkeypatch):
+    """More keys than the map has bytes for still leave only those that occur again."""
+    monkeypatch.setattr(repeats, "MAP_BYTES", 20_000)
+    keys = np.random.default_rng(4).integers(0, 1 << 63, 60_000, dtype=np.uint64)
+    packed = [np.append(part, keys[:500]).tobytes() for part in np.split(keys[500:59_500], 10)]
+    rows = [(i, 1, 5900, x) for i, x in enumerate(packed)]
+    sets = spark.createDataFrame(rows, "doc_id long, matches int, n_shingles long, prefix binary").repartition(3)
+    found = Counter(r.shingle for r in near_dedup.shared_shingles(sets).collect())
+    assert all(found[int(k)] == 10 for k in keys[:500])
+    assert len(found) < 2000
+
+
 def test_a_passage_of_many_documents_fills_no_bucket(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 50_000)
     rng = random.Random(3)

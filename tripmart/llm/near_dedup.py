@@ -132,7 +132,7 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
     """``shingle, doc_id, matches, size`` for the prefix shingles that several sets may hold.
 
     Most prefix shingles occur once. A first pass over the shingles alone maps those that occur
-    again, and the rest are left out, unless the map would be too large."""
+    again, and the rest are left out."""
     total = sets.agg(F.sum(F.length("prefix"))).first()[0] or 0
     again = repeat_map(sets.select("prefix"), total // 8, part_keys=HELD_SHINGLES)
 
@@ -141,9 +141,8 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
             prefixes = batch.column(3).to_pylist()
             shingles = np.frombuffer(b"".join(prefixes), np.uint64)
             rows = np.repeat(np.arange(len(prefixes)), [len(x) // 8 for x in prefixes])
-            if again is not None:
-                keep = again.value.holds(shingles)
-                shingles, rows = shingles[keep], rows[keep]
+            keep = again.value.holds(shingles)
+            shingles, rows = shingles[keep], rows[keep]
             columns = [pa.array(shingles.view(np.int64)), *(batch.column(i).take(pa.array(rows)) for i in range(3))]
             yield pa.RecordBatch.from_arrays(columns, ["shingle", "doc_id", "matches", "size"])
 

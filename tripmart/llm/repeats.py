@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.llm.hashing import scramble
 
-# Largest map that is sent to the workers.
+# Largest map that is sent to the workers. More keys share its bits, which only costs some more false hits.
 MAP_BYTES = 256_000_000
 PART_KEYS = 2_000_000
 HELD_KEYS = 2_000_000
@@ -25,17 +25,20 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RepeatMap:
-    """Holds every repeated key, and by chance some others."""
+    """Holds every repeated key, and by chance some others. A key has two bits in its part's row."""
 
     bits: np.ndarray
 
     @staticmethod
-    def place(keys: np.ndarray, size: int) -> np.ndarray:
-        return (scramble(keys) % np.uint64(size)).astype(np.int64)
+    def places(keys: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        for turn in range(2):
+            yield (scramble(keys + np.uint64(turn)) % np.uint64(size)).astype(np.int64)
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        at = self.place(keys, 8 * self.bits.shape[1])
-        return self.bits[part_of(keys, len(self.bits)), at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+        held, parts = np.ones(len(keys), bool), part_of(keys, len(self.bits))
+        for at in self.places(keys, 8 * self.bits.shape[1]):
+            held &= self.bits[parts, at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
+        return held
 
 
 def _binaries(column: pa.Array) -> Iterator[bytes]:
@@ -44,15 +47,13 @@ def _binaries(column: pa.Array) -> Iterator[bytes]:
 
 def repeat_map(
     rows: DataFrame, total: int, packed_keys: Callable[[pa.Array], Iterable[bytes]] = _binaries, part_keys: int = PART_KEYS
-) -> Broadcast | None:
-    """The map of about ``total`` keys, or None when it would be larger than ``MAP_BYTES``.
+) -> Broadcast:
+    """The map of about ``total`` keys, of at most about ``MAP_BYTES`` however many they are.
 
     ``packed_keys`` makes the keys from the one column of ``rows``; without it, the column holds
     them. A task sends a key at most twice for each ``HELD_KEYS`` it reads, and marks ``part_keys`` at a time."""
     parts = 1 + total // part_keys
-    size = 8 * -(-max(total, 1) // parts)
-    if parts * size // 8 > MAP_BYTES:
-        return None
+    size = 8 * -(-min(max(total, 1), MAP_BYTES) // parts)
 
     def packed(held: list[bytes]) -> pa.RecordBatch:
         found, counts = np.unique(np.frombuffer(b"".join(held), np.uint64), return_counts=True)
@@ -75,7 +76,8 @@ def repeat_map(
     def mark(part: pd.DataFrame) -> pd.DataFrame:
         marked = np.zeros(size, bool)
         found, counts = np.unique(np.frombuffer(b"".join(part["keys"]), np.uint64), return_counts=True)
-        marked[RepeatMap.place(found[counts > 1], size)] = True
+        for places in RepeatMap.places(found[counts > 1], size):
+            marked[places] = True
         return pd.DataFrame({"part": part["part"].iloc[:1], "bits": [np.packbits(marked, bitorder="little").tobytes()]})
 
     maps = rows.mapInArrow(gather, "part long, keys binary").groupBy("part").applyInPandas(mark, "part long, bits binary").toPandas()

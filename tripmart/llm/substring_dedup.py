@@ -74,13 +74,13 @@ def _least_ranks(ranks: np.ndarray) -> np.ndarray:
     return np.minimum(ranks[:-rest], ranks[rest:]) if rest else ranks
 
 
-def _runs(data: np.ndarray, again: RepeatMap | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _runs(data: np.ndarray, again: RepeatMap) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of successive suffixes near a repeated sample that share their least rank: that rank, where the
     first suffix begins and the last one ends, and a hash of the run's two ends."""
     ranks = window_hashes(data, TIE)
     at = _sampled(ranks)
     near = np.zeros(len(data) + 1, np.int64)
-    hits = at[again.holds(ranks[at])] if again is not None else at
+    hits = at[again.holds(ranks[at])]
     np.add.at(near, np.maximum(hits - PERIOD + 1, 0), 1)
     np.add.at(near, hits + 1, -1)
     starts = np.flatnonzero(np.cumsum(near)[: max(len(data) - LENGTH + 1, 0)] > 0)
@@ -100,7 +100,7 @@ def _joined(docs: np.ndarray, begins: np.ndarray) -> list[tuple[int, int, int]]:
     return list(zip(docs[firsts].tolist(), begins[firsts].tolist(), (begins[lasts] - begins[firsts] + LENGTH).tolist()))
 
 
-def crowded_ranks(docs: DataFrame, again: Broadcast | None) -> tuple[np.ndarray, int]:
+def crowded_ranks(docs: DataFrame, again: Broadcast) -> tuple[np.ndarray, int]:
     """The ranks whose different pieces take more than about ``BUCKET_BYTES``, and about how many suffixes
     these pieces hold."""
 
@@ -111,7 +111,7 @@ def crowded_ranks(docs: DataFrame, again: Broadcast | None) -> tuple[np.ndarray,
             for data in _texts(batch.column(0)):
                 for at in range(0, len(data) - LENGTH + 1, BLOCK_BYTES):
                     if chance.random() * SAMPLED_BLOCKS < 1:
-                        found.append(_runs(data[at : at + BLOCK_BYTES + LENGTH - 1], again and again.value))
+                        found.append(_runs(data[at : at + BLOCK_BYTES + LENGTH - 1], again.value))
             ranks, begins, ends, edges = (np.concatenate(x) for x in zip(*found))
             columns = [ranks.view(np.int64), edges.view(np.int64), (ends - begins).astype(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "edges", "size"])
@@ -164,7 +164,7 @@ def suffix_buckets(docs: DataFrame) -> DataFrame:
             for doc, data in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
                 if len(data) < LENGTH:
                     continue
-                ranks, begins, ends, _ = _runs(data, again and again.value)
+                ranks, begins, ends, _ = _runs(data, again.value)
                 spread = np.isin(ranks, crowded.value) if len(crowded.value) else np.zeros(len(ranks), bool)
                 if spread.any():
                     counts = (ends - begins)[spread] - LENGTH + 1
