@@ -317,6 +317,14 @@ def test_pipeline_keeps_the_columns_of_documents(spark, docs):
         assert stage(spark, docs, "").columns == docs.columns
 
 
+def test_frequent_shingles_that_few_documents_at_a_time_hold(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "HELD_SHINGLES", 1000)
+    texts = [" ".join(f"w{n}x{i}" for i in range(104)) + (" a passage of five words" if n % 5 == 0 else "") for n in range(200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    shingles, counts = near_dedup.frequent_shingles(docs)
+    assert len(shingles) == 1 and counts[0] >= 20
+
+
 def test_work_on_near_copies_grows_with_their_number(spark, monkeypatch):
     """Four times as many near copies of one text bring about four times the documents to compare."""
     monkeypatch.setattr(near_dedup, "CROWD", 20)

@@ -69,7 +69,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
         def often() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found[counts > 2].view(np.int64)), pa.array(counts[counts > 2])], ["shingle", "docs"])
+            return pa.RecordBatch.from_arrays([pa.array(found[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], ["shingle", "docs"])
 
         for batch in batches:
             for shingles in _sets(batch.column(0)):
