@@ -79,6 +79,20 @@ def test_zone_windows_count_each_trip_once(spark):
     assert stream.windows(spark).where(F.col("pu_location_id") != 132).count() == 0
 
 
+def test_zone_windows_keep_keys_and_tell_nulls_apart(spark):
+    """Made-up trips that differ only in which of two columns is null are two trips."""
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="windows-out-")
+    name = "yellow_tripdata_2023-01.parquet"
+    row = yellow_row(T(2023, 1, 3, 8), T(2023, 1, 3, 8, 20), 12.0, 1.0, name)
+    rows = [(*row[:3], None, 1.0, *row[5:]), (*row[:3], 1.0, None, *row[5:])]
+    spark.createDataFrame(rows * 2, FEED_SCHEMAS["yellow"]).coalesce(1).write.parquet(f"{landing}/yellow/{name}")
+    every, final = jobs.ZoneWindowStream(f"{out}/every"), FinalWindowStream(f"{out}/final")
+    for stream in (every, final):
+        stream.run(spark, landing, f"{stream.out}-progress", ("yellow",))
+        assert [r.trips for r in stream.windows(spark).collect()] == [2]
+    assert set(spark.read.parquet(every.seen_store("yellow")).columns) == {"key_a", "key_b", "batch_id", "pickup_month"}
+
+
 def land_events(spark, landing):
     feb = "yellow_tripdata_2023-02.parquet"
     mar = "yellow_tripdata_2023-03.parquet"

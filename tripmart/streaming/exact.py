@@ -13,12 +13,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.sources.storage import read_if_written
 
 
+def row_key(columns: list[str]) -> tuple[Column, Column]:
+    """``key_a, key_b``: 128 bits that stand for the values of ``columns``.
+
+    A hash passes over nulls, so each value goes with a mark that tells whether it is null."""
+    marked = [c for name in columns for c in (F.col(name), F.isnull(name))]
+    return F.xxhash64(*marked).alias("key_a"), F.xxhash64(F.lit(1), *reversed(marked)).alias("key_b")
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 

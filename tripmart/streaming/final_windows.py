@@ -22,7 +22,7 @@ from tripmart.plans.layers import union_all
 from tripmart.plans.trips import zone_id
 from tripmart.sources.feeds import DEFAULT_PERIOD, SOURCE_FILE, Period, time_columns, zone_columns
 from tripmart.sources.storage import read_if_written
-from tripmart.streaming.exact import batch_path
+from tripmart.streaming.exact import batch_path, row_key
 from tripmart.streaming.jobs import file_stream
 
 WINDOW_SCHEMA = "pu_location_id BIGINT, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, trips BIGINT"
@@ -44,9 +44,8 @@ class FinalWindowStream:
         raw = file_stream(spark, landing, fleet)
         pickup, dropoff = (F.col(c) for c in time_columns(raw, fleet))
         columns = [c for c in raw.columns if c != SOURCE_FILE]
-        keys = F.xxhash64(*columns).alias("key_a"), F.xxhash64(F.lit(1), *reversed(columns)).alias("key_b")
         zone = zone_id(raw, zone_columns(raw)[0]).alias("pu_location_id")
-        return raw.where(is_valid(pickup, dropoff, self.period)).select(F.lit(fleet).alias("fleet"), *keys, zone, pickup.alias("pickup_ts"))
+        return raw.where(is_valid(pickup, dropoff, self.period)).select(F.lit(fleet).alias("fleet"), *row_key(columns), zone, pickup.alias("pickup_ts"))
 
     def last_mark(self, spark: SparkSession, before: int | None = None) -> tuple[int | None, dt.datetime | None]:
         """The newest finished batch, or the newest before one, and the latest pickup counted up to it."""

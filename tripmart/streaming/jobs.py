@@ -20,10 +20,10 @@ from tripmart.functions.calendar import seconds_between
 from tripmart.functions.conform import CLEAN_COLUMNS, TRIP_COLUMNS, conform
 from tripmart.operators.quality import AUDIT_COLUMNS, RULES, fleet_frame, is_valid, reject_reason
 from tripmart.plans.layers import facts_from_clean, union_all, with_pickup_month
-from tripmart.plans.trips import endpoints
-from tripmart.sources.feeds import DEFAULT_PERIOD, FEED_SCHEMAS, FLEETS, SOURCE_FILE, Period, time_columns
+from tripmart.plans.trips import zone_id
+from tripmart.sources.feeds import DEFAULT_PERIOD, FEED_SCHEMAS, FLEETS, SOURCE_FILE, Period, time_columns, zone_columns
 from tripmart.sources.storage import read_if_written
-from tripmart.streaming.exact import new_rows, read_batches, write_batch
+from tripmart.streaming.exact import new_rows, read_batches, row_key, write_batch
 
 CLEAN_STORE_SCHEMA = (
     "vendor_id INT, pickup_ts TIMESTAMP_NTZ, dropoff_ts TIMESTAMP_NTZ, passenger_count INT, total_amount DOUBLE, "
@@ -39,6 +39,8 @@ WINDOW_STORE_SCHEMA = (
     "pu_location_id BIGINT, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, trips BIGINT, fleet STRING, batch_id BIGINT"
 )
 
+SEEN_STORE_SCHEMA = "key_a BIGINT, key_b BIGINT, batch_id BIGINT, pickup_month INT"
+
 
 def _batches_or_empty(spark: SparkSession, store: str, schema: str) -> DataFrame:
     """All rows of a store; none where nothing has been written yet."""
@@ -215,7 +217,9 @@ class CleanStream:
 # ---------------------------------------------------------------- zone demand windows
 
 class ZoneWindowStream:
-    """Pickups per zone in fifteen-minute windows over valid, never-seen-before trips."""
+    """Pickups per zone in fifteen-minute windows over valid, never-seen-before trips.
+
+    Of the trips seen, only keys of 128 bits made from all their columns are kept and compared."""
 
     def __init__(self, out_root: str, minutes: int = 15, period: Period = DEFAULT_PERIOD):
         self.out = out_root.rstrip("/")
@@ -232,16 +236,14 @@ class ZoneWindowStream:
     def processor(self, fleet: str):
         def process(batch: DataFrame, batch_id: int) -> None:
             pu, do = time_columns(batch, fleet)
-            body = batch.drop(SOURCE_FILE).where(is_valid(F.col(pu), F.col(do), self.period))
-            body = body.withColumn("pickup_month", F.month(pu))
-            key = [c for c in body.columns]
-            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in body.schema.fields)
-            fresh = new_rows(body, self.seen_store(fleet), batch_id, key, ["pickup_month"], schema + ", batch_id BIGINT")
-            fresh = fresh.persist()
-            write_batch(fresh, self.seen_store(fleet), batch_id, partition_by=("pickup_month",))
-            trips = endpoints(
-                fresh.withColumns({"fleet": F.lit(fleet), "pickup_ts": F.col(pu), "dropoff_ts": F.col(do)})
-            ).where(F.col("pu_location_id").isNotNull())
+            valid = batch.where(is_valid(F.col(pu), F.col(do), self.period))
+            keys = row_key([c for c in batch.columns if c != SOURCE_FILE])
+            zone = zone_id(batch, zone_columns(batch)[0]).alias("pu_location_id")
+            rows = valid.select(*keys, F.month(pu).alias("pickup_month"), zone, F.col(pu).alias("pickup_ts"))
+            key = ["pickup_month", "key_a", "key_b"]
+            fresh = new_rows(rows, self.seen_store(fleet), batch_id, key, key, SEEN_STORE_SCHEMA).persist()
+            write_batch(fresh.select(*key), self.seen_store(fleet), batch_id, partition_by=("pickup_month",))
+            trips = fresh.where(F.col("pu_location_id").isNotNull())
             w = F.window("pickup_ts", f"{self.minutes} minutes")
             counts = trips.groupBy(F.col("pu_location_id"), w.alias("w")).agg(F.count(F.lit(1)).alias("trips"))
             write_batch(
